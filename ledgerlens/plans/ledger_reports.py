@@ -254,7 +254,10 @@ def export_listings(spark: SparkSession, listings: DataFrame, path: str) -> Data
     """Write listings as CSV, one folder per user, year and month; return the
     rows read back from the files."""
     write_partitioned_csv(listings.select(*LISTING_SCHEMA.names), path, ["username", "year", "month"])
-    return read_partitioned_csv(spark, path, LISTING_SCHEMA).select(*EXPORT_COLUMNS)
+    back = read_partitioned_csv(spark, path, LISTING_SCHEMA)
+    # CSV cannot tell an empty field from a missing one; listing tags are
+    # never null (untagged is ''), so an empty field reads back as ''.
+    return back.withColumn("tags", F.coalesce(F.col("tags"), F.lit(""))).select(*EXPORT_COLUMNS)
 
 
 def export_period_listings(

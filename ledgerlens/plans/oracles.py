@@ -41,7 +41,11 @@ def oracle(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{b} AS (\n{_read('_' + b)}\n)" for b in order)
-    return f"WITH {ctes}\n{body}"
+    lines = body.splitlines()
+    rest = "\n".join(lines[1:]).lstrip()
+    if rest[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{rest[4:].lstrip()}"
+    return f"WITH {ctes}\n{rest}"
 
 
 def oracle_queries() -> dict[str, str]:
