@@ -27,6 +27,12 @@ def _uses(text: str) -> list[str]:
 
 def oracle(name: str) -> str:
     """Full SQL for ``name``: its blocks as CTEs (dependencies first)."""
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """Prefix a query text (with an optional ``-- uses:`` line) with the
+    blocks it names, as CTEs."""
     order: list[str] = []
 
     def visit(block: str) -> None:
@@ -35,7 +41,6 @@ def oracle(name: str) -> str:
         if block not in order:
             order.append(block)
 
-    body = _read(name)
     for block in _uses(body):
         visit(block)
     if not order:
