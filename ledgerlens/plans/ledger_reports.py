@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators import classify
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.tagging import categorize, new_rules_from_assignments, spend_only
 from ledgerlens.plans import common
@@ -308,3 +309,26 @@ def transaction_report(
     export_listings(spark, period_listings(period), _run_folder(wh, "exports/period"))
     wh.write_snapshot(R.report_lines(period).hint("rebalance", "username"), "period_report_lines", ("username",))
     return R.transaction_listing(period)
+
+
+# ---------------------------------------------------------- suggestions
+
+
+def learn_category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested category for every untagged line, from a naive Bayes model
+    trained on lines with exactly one known category."""
+    ledger = common.ledger(spark, data_dir)
+    predictions, _ = classify.suggest_categories(ledger, common.tagged(spark, data_dir, source=ledger))
+    return predictions
+
+
+def category_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the suggestion model against the per-user
+    majority baseline."""
+    ledger = common.ledger(spark, data_dir)
+    tagged = common.tagged(spark, data_dir, source=ledger)
+    _, evaluation = classify.suggest_categories(ledger, tagged)
+    training = ledger.select("line_id", "username").join(classify.line_labels(tagged), "line_id").where(
+        ~classify.held_out()
+    )
+    return classify.accuracy_against_baseline(evaluation, training)
