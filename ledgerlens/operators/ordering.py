@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.warehouse import checkpoint_root
+
 
 def index_in_order(df: DataFrame, order: list[Column | str], out_col: str = "index") -> DataFrame:
     """Add ``out_col`` = 0, 1, 2, ... following ``order`` over the whole frame.
@@ -15,6 +17,7 @@ def index_in_order(df: DataFrame, order: list[Column | str], out_col: str = "ind
     The ranged frame is checkpointed so that partition ids stay the same
     between counting and numbering.  ``order`` must be a total order.
     """
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())

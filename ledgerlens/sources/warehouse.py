@@ -33,7 +33,11 @@ SNAPSHOT_PREFIX = "v="
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a temporary one if none is set."""
+    """The session's shared checkpoint folder.
+
+    Only a local session without one gets a fresh temporary folder; on a
+    cluster a missing setting is an error, since executors must share it.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -41,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="ledgerlens-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if v != v else float(f"{v:.9g}")
+        return None if v != v else v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, dt.datetime):
@@ -59,3 +60,24 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+
+
+def _exact_part(row: tuple) -> tuple:
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def same_rows(left: list[tuple], right: list[tuple], rel_tol: float = 1e-9) -> bool:
+    """Equal as bags of rows; floating-point fields compare within ``rel_tol``."""
+    if len(left) != len(right):
+        return False
+    def key(r: tuple) -> tuple:
+        return repr(_exact_part(r)), repr(r)
+
+    for a, b in zip(sorted(left, key=key), sorted(right, key=key)):
+        if _exact_part(a) != _exact_part(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None or not math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-12):
+                    return False
+    return True
