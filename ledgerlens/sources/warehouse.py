@@ -119,14 +119,24 @@ class Warehouse:
     ) -> DataFrame:
         """Append the rows whose key is not yet in the table; return them.
 
-        The anti-join reads only the key (and partition) columns of the
-        existing table, so a rerun of an interrupted job appends exactly the
-        rows that are missing.  ``rows`` must be unique on ``key``.
+        The anti-join reads only the key columns of the partitions the new
+        rows fall into (partition pruning), so its cost follows the append,
+        not the table; a rerun of an interrupted job appends exactly the rows
+        that are missing.  ``rows`` must be unique on ``key``, and a key must
+        always land in the same partition.
         """
         schema = rows.schema
         self.ensure_table(table, schema, partition_by)
-        existing = self.read(table, schema).select(*key)
-        new = rows.join(existing, list(key), "left_anti").select(*schema.names)
+        existing = self.read(table, schema)
+        for col in partition_by:
+            # Only partitions the new rows fall into can hold their keys; the
+            # distinct partition values of one append are few (e.g. years).
+            values = [r[0] for r in rows.select(col).distinct().collect()]
+            present = F.col(col).isin([v for v in values if v is not None])
+            if None in values:
+                present = present | F.col(col).isNull()
+            existing = existing.where(present)
+        new = rows.join(existing.select(*key), list(key), "left_anti").select(*schema.names)
         new.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
         return new
 
