@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
+    empty_to_null,
     format_indian_rupees,
     format_rupees,
     is_blank,
     month_name,
     month_start,
+    parse_iso_date_prefix,
+    parse_plain_decimal,
 )
 from ledgerlens.operators.budgets import total
 from ledgerlens.operators.joins import broadcast_if_small
@@ -188,20 +191,30 @@ def untagged_accounts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def top_accounts_by_spend(spend_pieces: DataFrame, k: int = 5) -> DataFrame:
+def top_accounts_by_spend(spend_pieces: DataFrame, k: int = 5, salts: int = 32) -> DataFrame:
     """The k accounts with the largest spend per user and year.
 
-    ``spend_pieces`` are dated spend pieces carrying ``account_name``.
+    ``spend_pieces`` are dated spend pieces carrying ``account_name``.  Ranking
+    is two-phase: accounts are first ranked within hash buckets of the
+    account name, keeping k per bucket, then the candidates (at most
+    k * ``salts`` per user-year) are ranked again, so a user-year with very
+    many accounts is never sorted in one task.
     """
     per_account = (
         spend_pieces.where(F.col("account_name").isNotNull())
         .groupBy("username", "year", "account_name").agg(total().alias("spend"))
     )
-    rank = F.row_number().over(
-        Window.partitionBy("username", "year").orderBy(F.col("spend").desc(), F.col("account_name"))
+    order = [F.col("spend").desc(), F.col("account_name")]
+    bucket = F.pmod(F.xxhash64("account_name"), F.lit(salts))
+    candidates = (
+        per_account.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(Window.partitionBy("username", "year", "_bucket").orderBy(*order)))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
     )
+    rank = F.row_number().over(Window.partitionBy("username", "year").orderBy(*order))
     return (
-        per_account.withColumn("spend_rank", rank.cast("int"))
+        candidates.withColumn("spend_rank", rank.cast("int"))
         .where(F.col("spend_rank") <= k)
         .select("username", "year", "spend_rank", "account_name", "spend")
     )
@@ -324,25 +337,22 @@ CONTENT_COLUMNS = (
 )
 
 
-def ledger_quality_report(lines: DataFrame, typed: DataFrame) -> DataFrame:
+def ledger_quality_report(lines: DataFrame) -> DataFrame:
     """Per user, counts of lines that reports drop or treat specially.
 
-    ``lines`` are the raw captured lines; ``typed`` is their typed form.
-    Repeats are counted by grouping identical raw contents first, so the
-    distinct count never needs all of one user's lines in one task.
+    ``lines`` are the raw captured lines; their typed values are derived in
+    the same pass, so no join is needed.  Repeats are counted by grouping
+    identical raw contents first, so the distinct count never needs all of
+    one user's lines in one task.
     """
-    raw_amount = F.col("raw_amount")
-    flags = lines.select(
-        "line_id", "username",
-        (~F.col("file_header").contains("Account Name")).alias("legacy"),
-        F.col("amount").alias("raw_amount"),
-    ).join(typed.select("line_id", "date", "amount", "tags"), "line_id")
-    counts = flags.groupBy("username").agg(
+    typed_date = parse_iso_date_prefix("date")
+    typed_amount = parse_plain_decimal("amount")
+    counts = lines.groupBy("username").agg(
         F.count("*").alias("lines"),
-        F.count(F.when(F.col("date").isNull(), True)).alias("undated"),
-        F.count(F.when(~is_blank(raw_amount) & F.col("amount").isNull(), True)).alias("bad_amount"),
-        F.count(F.when(F.col("tags").isNull(), True)).alias("untagged"),
-        F.count(F.when(F.col("legacy"), True)).alias("legacy"),
+        F.count(F.when(typed_date.isNull(), True)).alias("undated"),
+        F.count(F.when(~is_blank("amount") & typed_amount.isNull(), True)).alias("bad_amount"),
+        F.count(F.when(empty_to_null("tags").isNull(), True)).alias("untagged"),
+        F.count(F.when(~F.col("file_header").contains("Account Name"), True)).alias("legacy"),
     )
     contents = lines.groupBy("username", *CONTENT_COLUMNS).agg(F.count("*").alias("n"))
     repeats = contents.groupBy("username").agg(F.sum(F.col("n") - 1).cast("long").alias("repeated"))

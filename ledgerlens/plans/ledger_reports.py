@@ -162,10 +162,10 @@ def approx_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(
         spark, data_dir, "ledger_lines",
-        "line_id", "username", "file_header", "date", "account_name", "description", "amount",
+        "username", "file_header", "date", "account_name", "description", "amount",
         "direction", "entry_category", "payment_method", "tags",
     )
-    return R.ledger_quality_report(lines, common.ledger(spark, data_dir))
+    return R.ledger_quality_report(lines)
 
 
 def user_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,20 @@ def test_keyword_tags_skip_empty_keys(spark, rules):
     df = spark.createDataFrame([("Car loan EMI",), ("nothing here",)], "d string")
     got = [r.tags for r in keyword_tags(df, "d", resolve_tag_rules(rules)).collect()]
     assert got == ["car, car loan", None]
+
+
+def test_salted_top_accounts_match_brute_force(spark):
+    # One made-up user-year with many accounts and tied spends.
+    rows = [("hot", 2025, f"acct{i:03d}", Decimal(i % 17)) for i in range(300)]
+    rows += [("cold", 2025, "only", Decimal("1.00"))]
+    pieces = spark.createDataFrame(rows, "username string, year int, account_name string, amount decimal(18,2)")
+    got = [(r.username, r.spend_rank, r.account_name) for r in
+           R.top_accounts_by_spend(pieces).orderBy("username", "spend_rank").collect()]
+    totals = {}
+    for u, _, a, x in rows:
+        totals[(u, a)] = totals.get((u, a), 0) + x
+    want = []
+    for u in ("cold", "hot"):
+        ranked = sorted(((a, t) for (uu, a), t in totals.items() if uu == u), key=lambda p: (-p[1], p[0]))[:5]
+        want += [(u, i + 1, a) for i, (a, _) in enumerate(ranked)]
+    assert got == want
