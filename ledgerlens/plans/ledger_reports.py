@@ -251,10 +251,14 @@ def period_listings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def export_listings(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
-    """Write listings as CSV, one folder per user, year and month; return the
-    rows read back from the files."""
+def write_listings(listings: DataFrame, path: str) -> None:
+    """Write listings as CSV, one folder per user, year and month."""
     write_partitioned_csv(listings.select(*LISTING_SCHEMA.names), path, ["username", "year", "month"])
+
+
+def export_listings(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
+    """Write listings as CSV folders and return the rows read back from them."""
+    write_listings(listings, path)
     back = read_partitioned_csv(spark, path, LISTING_SCHEMA)
     # CSV cannot tell an empty field from a missing one; listing tags are
     # never null (untagged is ''), so an empty field reads back as ''.
@@ -306,7 +310,7 @@ def transaction_report(
     period = R.select_period(ledger, year, month)
     tagged = categorize(period, common.resolved_rules(spark, data_dir), "username", "amount")
     wh.write_snapshot(R.period_category_totals(tagged), "period_category_totals")
-    export_listings(spark, period_listings(period), _run_folder(wh, "exports/period"))
+    write_listings(period_listings(period), _run_folder(wh, "exports/period"))
     wh.write_snapshot(R.report_lines(period).hint("rebalance", "username"), "period_report_lines", ("username",))
     return R.transaction_listing(period)
 

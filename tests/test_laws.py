@@ -14,7 +14,7 @@ ALL_JOBS = [
     for n in dir(m)
     if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
     and n not in ("yearly_summary_bundle", "portfolio_bundle", "backfilled_ledger", "validated_entries",
-                  "append_entries", "export_listings", "import_statement_cells", "period_listings",
+                  "append_entries", "export_listings", "write_listings", "import_statement_cells", "period_listings",
                   "category_model_quality")
 ]
 
