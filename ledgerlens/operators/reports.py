@@ -316,6 +316,16 @@ def select_period(ledger: DataFrame, year: int | None = None, month: int | None
     return rows
 
 
+def for_user(df: DataFrame, username: str) -> DataFrame:
+    """Scope any per-user result to one user (exact name)."""
+    return df.where(F.col("username") == F.lit(username))
+
+
+def for_account(ledger: DataFrame, account_name: str) -> DataFrame:
+    """Lines of one account, matched exactly (case and spaces count)."""
+    return ledger.where(F.col("account_name") == F.lit(account_name))
+
+
 def report_lines(ledger: DataFrame) -> DataFrame:
     """Printable report lines."""
     return ledger.select(

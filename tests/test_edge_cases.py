@@ -207,3 +207,10 @@ def test_salted_top_accounts_match_brute_force(spark):
         ranked = sorted(((a, t) for (uu, a), t in totals.items() if uu == u), key=lambda p: (-p[1], p[0]))[:5]
         want += [(u, i + 1, a) for i, (a, _) in enumerate(ranked)]
     assert got == want
+
+
+def test_user_and_account_scopes(spark):
+    rows = [(1, "u", "2025-01-05", "Landlord ", "d", "10"), (2, "u", "2025-01-05", "Landlord", "d", "10"),
+            (3, "v", "2025-01-05", "Landlord", "d", "10")]
+    typed = ledger(spark, rows)
+    assert [r.line_id for r in R.for_account(R.for_user(typed, "u"), "Landlord").collect()] == [2]
