@@ -32,6 +32,15 @@ FROM (
   ) AS p
 ) AS c
 UNION ALL
-SELECT DISTINCT upload_id, NULL, first(username) OVER (PARTITION BY upload_id), NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+SELECT upload_id, NULL, min(username), min(file_name), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
        NULL, 'rejected', 'no_header', NULL, NULL, NULL
-FROM located WHERE header_row IS NULL
+FROM stmt_cells
+GROUP BY upload_id
+HAVING count(*) FILTER (WHERE contains(lower(c0), 'txn date') AND NOT (
+  coalesce(regexp_full_match(c0, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true) AND
+  coalesce(regexp_full_match(c1, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true) AND
+  coalesce(regexp_full_match(c2, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true) AND
+  coalesce(regexp_full_match(c3, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true) AND
+  coalesce(regexp_full_match(c4, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true) AND
+  coalesce(regexp_full_match(c5, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true) AND
+  coalesce(regexp_full_match(c6, '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*'), true))) = 0

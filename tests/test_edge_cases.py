@@ -214,3 +214,13 @@ def test_user_and_account_scopes(spark):
             (3, "v", "2025-01-05", "Landlord", "d", "10")]
     typed = ledger(spark, rows)
     assert [r.line_id for r in R.for_account(R.for_user(typed, "u"), "Landlord").collect()] == [2]
+
+
+def test_all_blank_upload_is_rejected_without_header(spark):
+    cells = spark.createDataFrame(
+        [(9, "w", "blank.xlsx", 0, None, " ", None, None, None, None, None),
+         (9, "w", "blank.xlsx", 1, "\t", None, None, None, None, None, None)],
+        "upload_id long, username string, file_name string, row_no long, "
+        "c0 string, c1 string, c2 string, c3 string, c4 string, c5 string, c6 string")
+    got = [(r.upload_id, r.row_no, r.username, r.status, r.reason) for r in S.statement_transactions(cells).collect()]
+    assert got == [(9, None, "w", "rejected", "no_header")]
