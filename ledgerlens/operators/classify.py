@@ -1,7 +1,7 @@
 """Category suggestions for untagged lines, learned from tagged ones.
 
 A multinomial naive Bayes model over the words of a line's description and
-its account name, trained and applied entirely with Spark aggregations:
+its account name (whole and by word), trained and applied entirely with Spark aggregations:
 
 * training is three ``groupBy`` counts (per class, per class and token, and
   the vocabulary size);
@@ -23,14 +23,18 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def text_tokens(description: Column | str = "description", account: Column | str = "account_name") -> Column:
-    """Distinct words of the description ('d:' prefix) plus the whole
-    lower-cased account name ('a:' prefix)."""
+    """Distinct words of the description ('d:'), the whole lower-cased
+    account name ('a:') and the account name's words ('w:')."""
     d = F.col(description) if isinstance(description, str) else description
     a = F.col(account) if isinstance(account, str) else account
-    words = F.filter(F.split(F.lower(F.coalesce(d, F.lit(""))), TOKEN_SPLIT), lambda w: w != F.lit(""))
-    desc = F.transform(words, lambda w: F.concat(F.lit("d:"), w))
+
+    def words(c: Column) -> Column:
+        return F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), TOKEN_SPLIT), lambda w: w != F.lit(""))
+
+    desc = F.transform(words(d), lambda w: F.concat(F.lit("d:"), w))
     acct = F.when(a.isNotNull(), F.array(F.concat(F.lit("a:"), F.lower(a)))).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.concat(desc, acct))
+    acct_words = F.transform(words(a), lambda w: F.concat(F.lit("w:"), w))
+    return F.array_distinct(F.concat(desc, acct, acct_words))
 
 
 def line_labels(tagged: DataFrame) -> DataFrame:
