@@ -34,8 +34,8 @@ from ledgerlens.llm.workers import worker_state
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
-REMEMBERED = 2_000_000  # pre-tokens a worker process remembers, about 100 MB
-BATCH_BYTES = 8 << 20  # text encoded together
+REMEMBERED = 1_000_000  # pre-tokens a worker process remembers, about 50 MB
+BATCH_BYTES = 4 << 20  # text encoded together
 OUTPUT_TOKENS = 1 << 20  # tokens in an output batch before it is sent on
 
 
@@ -117,12 +117,9 @@ class RankQueue:
 
 
 class BytePairEncoder:
-    """Encodes and decodes byte strings by ``ranks`` (token bytes -> id)."""
+    """Encodes UTF-8 texts by ``ranks`` (token bytes -> id)."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         joins = [
             (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
@@ -191,9 +188,6 @@ class BytePairEncoder:
             return np.zeros(len(hashes), bool)
         return self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] == hashes
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of token ids joined, -1 where there is none."""
         keys = left << 32 | right
@@ -252,12 +246,21 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
-def _encoder(vocabulary: str) -> BytePairEncoder:
-    def build() -> BytePairEncoder:
-        with open(SparkFiles.get(os.path.basename(vocabulary)), "rb") as file:
-            return BytePairEncoder(read_ranks(file.read()))
+def token_list(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode_ids(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
 
-    return worker_state(f"byte_bpe {vocabulary}", build)
+def _read_vocabulary(vocabulary: str) -> dict[bytes, int]:
+    with open(SparkFiles.get(os.path.basename(vocabulary)), "rb") as file:
+        return read_ranks(file.read())
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "token_ids") -> DataFrame:
@@ -271,7 +274,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "toke
     kept = docs.drop(to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        encoder = worker_state(f"byte_bpe {vocabulary}", lambda: BytePairEncoder(_read_vocabulary(vocabulary)))
         for batch in batches:
             column = batch.column(batch.num_columns - 1)
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -305,10 +308,10 @@ def decode(rows: DataFrame, vocabulary: str, ids: str = "token_ids", to: str = "
     kept = rows.drop(to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        tokens = worker_state(f"byte_bpe tokens {vocabulary}", lambda: token_list(_read_vocabulary(vocabulary)))
         for batch in batches:
             column = batch.column(kept_names.index(ids))
-            found = [None if not x.is_valid else encoder.decode(x.values.to_numpy().tolist()) for x in column]
+            found = [None if not x.is_valid else decode_ids(x.values.to_numpy(), tokens) for x in column]
             yield pa.record_batch([*batch.columns, pa.array(found, pa.binary())], [*kept_names, to])
 
     kept_names = kept.columns

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, simhash
+from ledgerlens.llm import byte_bpe, decontaminate, quality_model, simhash, site_lines
 from ledgerlens.sources.tables import table_path
 
 
@@ -44,3 +44,24 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE token count and round-trip digests of every document."""
     return token_digests(_table(spark, data_dir, "documents"), multilingual_vocabulary())
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of every document, with the held-out ones marked."""
+    return quality_model.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def remove_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that at least ten sites share."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return site_lines.remove_boilerplate(docs)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in benchmark items, and which items."""
+    found = decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
