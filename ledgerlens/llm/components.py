@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a DataFrame of links."""
+"""Groups of linked rows: finding what to compare, and connected components of the links."""
 
 from __future__ import annotations
 
@@ -52,3 +52,21 @@ def _hang(pairs: DataFrame, only_larger: bool) -> DataFrame:
 def _fingerprint(stars: DataFrame) -> tuple:
     total = F.sum(F.xxhash64("v", "m").cast("decimal(38,0)"))
     return tuple(stars.agg(F.count(F.lit(1)), total).first())
+
+
+def comparable_groups(keyed: DataFrame, value: str, group_rows: int) -> DataFrame:
+    """Regroup ``keyed`` (``key`` and distinct ``value``) so that every two values of a key still meet.
+
+    Keys with a single value are left out.  A key with more than ``group_rows``
+    values is cut into slices, and each pair of slices becomes a key of its own,
+    so no task gets a whole hot key.
+    """
+    sizes = keyed.groupBy("key").count().where(F.col("count") > 1).select(
+        "key", F.ceil(F.col("count") / group_rows).cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64(value), F.col("slices")).cast("int")
+    return (
+        keyed.join(sizes, "key").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select(value, F.when(F.col("slices") == 1, F.col("key")).otherwise(
+            F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("key"))
+    )

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, decontaminate, quality_model, simhash, site_lines
+from ledgerlens.llm import (
+    byte_bpe, conversations, decontaminate, language, licenses, passages, quality_model, quality_rules, simhash, site_lines,
+)
 from ledgerlens.sources.tables import table_path
 
 
@@ -65,3 +67,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def filter_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and the verdict of the quality rules."""
+    return quality_rules.judge(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, with the held-out ones marked."""
+    return language.identify_documents(_table(spark, data_dir, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal logged conversations, rendered for chat training."""
+    return conversations.render_conversations(_table(spark, data_dir, "conversations"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with coverage and place."""
+    return licenses.license_notices(_table(spark, data_dir, "documents"))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.components import comparable_groups, connected_components
 from ledgerlens.llm.staging import checkpointed
 
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -177,18 +177,7 @@ def link_fingerprints(values: DataFrame, max_bits: int, blocks: int, group_rows:
             F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)
         ])).alias("key"),
     )
-    slices = (
-        keyed.groupBy("key").count().where(F.col("count") > group_rows)
-        .select("key", F.ceil(F.col("count") / group_rows).cast("int").alias("slices"))
-    )
-    own = F.pmod(F.xxhash64("simhash"), F.col("slices")).cast("int")
-    split = (
-        keyed.join(slices, "key", "left")
-        .withColumn("own", F.when(F.col("slices").isNotNull(), own))
-        .withColumn("pair", F.explode_outer(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select("simhash", F.when(F.col("own").isNull(), F.col("key")).otherwise(
-            F.xxhash64("key", F.least("own", "pair"), F.greatest("own", "pair"))).alias("key"))
-    )
+    split = comparable_groups(keyed, "simhash", group_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
