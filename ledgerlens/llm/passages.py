@@ -2,8 +2,8 @@
 
 Paragraphs (lines) are compared by MinHash: the smallest values of many hash
 functions over a paragraph's five-word shingles are cut into bands, and
-paragraphs that agree in a band are candidates.  With 8 bands of 3, paragraphs
-of similarity 0.8 meet with a probability of 99.7 %.  Candidates are verified by
+paragraphs that agree in a band are candidates.  With 5 bands of 2, paragraphs
+of similarity 0.8 meet with a probability of 99.4 %.  Candidates are verified by
 the exact Jaccard similarity of their shingles and clustered by connected
 components.  Of each cluster one paragraph is kept; runs of neighbouring repeated
 paragraphs form the passages to remove.
@@ -25,7 +25,8 @@ from ledgerlens.llm.quality_model import text_parts
 from ledgerlens.llm.staging import checkpointed
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 8, 3
+BANDS, BAND_ROWS = 5, 2
+BROADCAST_PARAGRAPHS = 4_000_000  # more candidates are joined by a shuffle
 LINE_BREAK = 10
 ASCII_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -128,10 +129,14 @@ def similar_links(sets: list[frozenset], similarity: float) -> list[tuple[int, i
 
 def link_paragraphs(found: DataFrame, similarity: float, group_rows: int) -> DataFrame:
     """Links ``a``, ``b`` between different paragraphs of at least this similarity."""
-    keyed = found.select(F.explode("bands").alias("key"), "paragraph").distinct()
-    meeting = comparable_groups(keyed, "paragraph", group_rows)
+    long = found.where(F.size("bands") > 0)
+    distinct = long.groupBy("paragraph").agg(F.first("bands").alias("bands"))
+    keyed = distinct.select(F.explode("bands").alias("key"), "paragraph")
+    meeting = checkpointed(comparable_groups(keyed, "paragraph", group_rows))
     wanted = meeting.select("paragraph").distinct()
-    shingles = found.join(wanted, "paragraph", "left_semi").groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
+    if meeting.count() <= BROADCAST_PARAGRAPHS:
+        wanted = F.broadcast(wanted)
+    shingles = long.join(wanted, "paragraph", "left_semi").groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
