@@ -21,7 +21,7 @@ WITHIN = "Within Budget"
 EXCEEDING = "Exceeding Budget"
 # Budget text typed on the budget page: digits with at most one dot, at
 # least one digit.  Signs, exponents, commas and spaces are rejected.
-BUDGET_INPUT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+BUDGET_INPUT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def total(c: str = "amount") -> Column:

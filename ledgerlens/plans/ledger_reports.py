@@ -21,7 +21,7 @@ from ledgerlens.plans.sinks import (
 )
 from ledgerlens.sources.ledger import LEDGER_COLUMNS
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.warehouse import Warehouse
+from ledgerlens.sources.warehouse import Warehouse, path_exists
 
 
 def _warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
@@ -196,24 +196,39 @@ def backfill_account_tags(
     """Backfill account tags and write the updated ledger as a new snapshot."""
     wh = _warehouse(spark, data_dir, warehouse)
     updated = backfilled_ledger(spark, data_dir)
-    path = wh.write_snapshot(updated.select(*LEDGER_COLUMNS, "backfilled"), BACKFILLED_LEDGER, ("year",))
-    written = spark.read.parquet(path)
+    updated = updated.select(*LEDGER_COLUMNS, "backfilled")
+    path = wh.write_snapshot(updated, BACKFILLED_LEDGER, ("year",))
+    written = spark.read.schema(updated.schema).parquet(path)
     return written.select("line_id", "username", "tags", "backfilled")
 
 
 RULES = "tag_rules"
 
 
+def extend_dictionary(wh: Warehouse, rules: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Store keywords of ``assignments`` that the warehouse's dictionary lacks.
+
+    The dictionary starts as ``rules``; new keywords are numbered after its
+    largest ``rule_seq``, so each is stored once however often and in
+    whatever order assignments arrive.  Returns the dictionary.
+    """
+    if not path_exists(wh.spark, wh.path(RULES)):
+        wh.append_new(rules, RULES, ("rule_seq",))
+    known = wh.read(RULES, rules.schema)
+    wh.append_new(new_rules_from_assignments(assignments, known).select(*rules.columns), RULES, ("rule_seq",))
+    return wh.read(RULES, rules.schema)
+
+
 def register_new_tags(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """New Uncategorized rules for assigned keywords the dictionary lacks,
-    appended to the warehouse's rule table (keyed by ``rule_seq``)."""
+    which are also stored in the warehouse's dictionary."""
     wh = _warehouse(spark, data_dir, warehouse)
     rules = common.rules(spark, data_dir)
-    new = new_rules_from_assignments(read_table(spark, data_dir, "tag_assignments"), rules)
-    wh.append_new(rules.unionByName(new), RULES, ("rule_seq",))
-    return new
+    assignments = read_table(spark, data_dir, "tag_assignments")
+    extend_dictionary(wh, rules, assignments)
+    return new_rules_from_assignments(assignments, rules)
 
 
 # ------------------------------------------------------------- listings
@@ -280,7 +295,7 @@ def report_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     wh = _warehouse(spark, data_dir, warehouse)
     lines = R.report_lines(common.ledger(spark, data_dir))
     path = wh.write_snapshot(lines.hint("rebalance", "username"), "report_lines", ("username",))
-    return spark.read.parquet(path).select(*lines.columns)
+    return spark.read.schema(lines.schema).parquet(path).select(*lines.columns)
 
 
 def transaction_report(
@@ -300,12 +315,10 @@ def transaction_report(
     wh = _warehouse(spark, data_dir, warehouse)
     assignments = read_table(spark, data_dir, "tag_assignments")
     updated = R.backfill_account_tags(common.ledger(spark, data_dir), assignments)
-    snapshot = wh.write_snapshot(updated.select(*LEDGER_COLUMNS, "backfilled"), BACKFILLED_LEDGER, ("year",))
-    ledger = spark.read.parquet(snapshot).select(*LEDGER_COLUMNS)
-
-    rules = common.rules(spark, data_dir)
-    new_rules = new_rules_from_assignments(assignments, rules)
-    wh.append_new(rules.unionByName(new_rules), RULES, ("rule_seq",))
+    updated = updated.select(*LEDGER_COLUMNS, "backfilled")
+    snapshot = wh.write_snapshot(updated, BACKFILLED_LEDGER, ("year",))
+    ledger = spark.read.schema(updated.schema).parquet(snapshot).select(*LEDGER_COLUMNS)
+    extend_dictionary(wh, common.rules(spark, data_dir), assignments)
 
     period = R.select_period(ledger, year, month)
     tagged = categorize(period, common.resolved_rules(spark, data_dir), "username", "amount")

@@ -18,6 +18,7 @@ import re
 import sys
 import urllib.parse
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -123,6 +124,12 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
                 el.clear()
 
 
+# What the standard library raises for files that are cut off, damaged, encrypted or no workbook at all.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, TypeError, ValueError,
+)
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = DECODED_SCHEMA.names
     for files in batches:
@@ -131,7 +138,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 for row_no, cells in decode_workbook(bytes(content)):
                     rows.append([path, row_no, *cells, None])
-            except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError) as exc:
+            except UNREADABLE as exc:
                 rows = [[path, None, *([None] * CELL_COUNT), f"{type(exc).__name__}: {exc}"]]
             if rows:
                 yield pd.DataFrame(rows, columns=names)
