@@ -139,6 +139,26 @@ def spending_breakdown(tagged: DataFrame) -> DataFrame:
     )
 
 
+def budget_suggestions(breakdown: DataFrame, months: int = 6) -> DataFrame:
+    """A budget per user and category: the median of its monthly spend.
+
+    Looks at the calendar months just before the user's latest month with
+    spend, which may still be running; months without spend in a category
+    don't count.  The median is rounded up to a whole rupee and never negative.
+    """
+    latest = breakdown.groupBy("username").agg(F.max("month_start").alias("budget_month"))
+    recent = breakdown.join(latest, "username").where(
+        (F.col("month_start") < F.col("budget_month"))
+        & (F.col("month_start") >= F.add_months("budget_month", -months)))
+    found = recent.groupBy("username", "category", "budget_month").agg(
+        F.count(F.lit(1)).alias("months"), F.array_sort(F.collect_list("spend")).alias("spends"))
+    n = F.size("spends")
+    middle = F.get("spends", F.floor((n - 1) / 2).cast("int")) + F.get("spends", F.floor(n / 2).cast("int"))
+    return found.select(
+        "username", "category", "budget_month", "months",
+        F.greatest(F.ceil(middle / 2), F.lit(0)).cast("decimal(18,2)").alias("suggested_budget"))
+
+
 def month_over_month_spend_change(trend: DataFrame) -> DataFrame:
     """Each month's spend against the calendar month just before it."""
     prev = trend.select(

@@ -112,6 +112,11 @@ def spending_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.spending_breakdown(common.tagged(spark, data_dir, "username", "date", "amount"))
 
 
+def budget_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested budget per user and category from the last six months' spend."""
+    return R.budget_suggestions(spending_breakdown(spark, data_dir))
+
+
 def month_over_month_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.month_over_month_spend_change(spending_trend(spark, data_dir))
 
