@@ -24,7 +24,7 @@ EXCEEDING = "Exceeding Budget"
 BUDGET_INPUT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-def total(c: str = "amount") -> Column:
+def total(c: Column | str = "amount") -> Column:
     """Sum where nulls add nothing and an all-null group is 0."""
     return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)")
 
@@ -33,15 +33,16 @@ def dated_spend(tagged: DataFrame) -> DataFrame:
     return spend_only(tagged).where(F.col("date").isNotNull())
 
 
-def monthly_category_spend(tagged: DataFrame) -> DataFrame:
-    """Untruncated spend per (username, year, month, category)."""
-    return dated_spend(tagged).groupBy(*BUDGET_KEY).agg(total().alias("spend"))
+def monthly_category_spend(tagged: DataFrame, *more: Column) -> DataFrame:
+    """Untruncated spend per (username, year, month, category), with ``more`` aggregates."""
+    return dated_spend(tagged).groupBy(*BUDGET_KEY).agg(total().alias("spend"), *more)
 
 
-def budget_overview(tagged: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Spend against budget for every user-month-category with spend."""
-    spent = monthly_category_spend(tagged).select(
-        *BUDGET_KEY, F.col("spend").cast("long").alias("spent")
+def budget_overview(tagged: DataFrame, budgets: DataFrame, *counts: str) -> DataFrame:
+    """Spend against budget for every user-month-category with spend, with the
+    sums of the columns ``counts``."""
+    spent = monthly_category_spend(tagged, *[F.sum(c).alias(c) for c in counts]).select(
+        *BUDGET_KEY, *counts, F.col("spend").cast("long").alias("spent")
     )
     joined = spent.join(budgets.select(*BUDGET_KEY, "budget"), BUDGET_KEY, "left")
     budget = F.coalesce(F.col("budget"), F.lit(0)).cast("decimal(18,2)")
@@ -49,6 +50,7 @@ def budget_overview(tagged: DataFrame, budgets: DataFrame) -> DataFrame:
     remaining = (whole_budget - F.col("spent")).cast("long")
     return joined.select(
         *BUDGET_KEY,
+        *counts,
         "spent",
         budget.alias("budget"),
         F.when(budget == 0, F.lit(NOT_SET)).otherwise(whole_budget.cast("string")).alias("budget_label"),

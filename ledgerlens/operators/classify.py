@@ -1,130 +1,114 @@
-"""Category suggestions for untagged lines, learned from tagged ones.
+"""Category suggestions learned from tagged ledger lines.
 
-A multinomial naive Bayes model over the words of a line's description and
-its account name (whole and by word), trained and applied entirely with Spark aggregations:
+For untagged lines, a naive Bayes model over the words of a line's description
+and its account name (whole and by word), trained and applied with Spark ML:
+words are hashed, so the model's size is fixed by ``FEATURES`` and the number
+of categories, and scoring is a projection without joins.
 
-* training is three ``groupBy`` counts (per class, per class and token, and
-  the vocabulary size);
-* scoring joins a line's tokens to the sparse (token, class) weights, sums
-  per line and class, and adds each class's base score.  The class list --
-  bounded by the number of categories -- is attached as a scalar subquery,
-  so no line is ever paired with every class by a join.
+For dictionary keywords without a category, the categories seen on the
+accounts that the keyword appears on.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.tagging import UNCATEGORIZED
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+FEATURES = 1 << 18
 
 
-def text_tokens(description: Column | str = "description", account: Column | str = "account_name") -> Column:
+def text_tokens(description: str = "description", account: str = "account_name") -> Column:
     """Distinct words of the description ('d:'), the whole lower-cased
     account name ('a:') and the account name's words ('w:')."""
-    d = F.col(description) if isinstance(description, str) else description
-    a = F.col(account) if isinstance(account, str) else account
 
-    def words(c: Column) -> Column:
-        return F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), TOKEN_SPLIT), lambda w: w != F.lit(""))
+    def words(name: str, prefix: str) -> Column:
+        found = F.split(F.lower(F.coalesce(F.col(name), F.lit(""))), TOKEN_SPLIT)
+        return F.transform(F.filter(found, lambda w: w != F.lit("")), lambda w: F.concat(F.lit(prefix), w))
 
-    desc = F.transform(words(d), lambda w: F.concat(F.lit("d:"), w))
-    acct = F.when(a.isNotNull(), F.array(F.concat(F.lit("a:"), F.lower(a)))).otherwise(F.array().cast("array<string>"))
-    acct_words = F.transform(words(a), lambda w: F.concat(F.lit("w:"), w))
-    return F.array_distinct(F.concat(desc, acct, acct_words))
+    whole = F.array_compact(F.array(F.concat(F.lit("a:"), F.lower(F.col(account)))))
+    return F.array_distinct(F.concat(words(description, "d:"), whole, words(account, "w:")))
 
 
-def line_labels(tagged: DataFrame) -> DataFrame:
+def line_labels(tagged: DataFrame, *keep: str) -> DataFrame:
     """Lines with exactly one tag piece whose category is known: (line_id, label)."""
     return (
         tagged.groupBy("line_id")
-        .agg(F.count("*").alias("pieces"), F.first("category").alias("label"))
+        .agg(F.count("*").alias("pieces"), F.first("category").alias("label"), *[F.first(c).alias(c) for c in keep])
         .where((F.col("pieces") == 1) & (F.col("label") != F.lit(UNCATEGORIZED)))
-        .select("line_id", "label")
+        .drop("pieces")
     )
 
 
-def train(docs: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
-    """Fit on (tokens, label) rows.  Returns (token weights, class scores)."""
-    tokens = docs.select("label", F.explode("tokens").alias("token"))
-    per_token = tokens.groupBy("token", "label").agg(F.count("*").alias("n"))
-    vocab = tokens.select("token").distinct().agg(F.count("*").alias("v"))
-    classes = docs.groupBy("label").agg(
-        F.count("*").alias("docs"), F.sum(F.size("tokens")).alias("words")
-    )
-    total_docs = docs.agg(F.count("*").alias("d"))
-    class_scores = classes.select(
-        "label",
-        F.log(F.col("docs") / total_docs.scalar()).alias("prior"),
-        F.log(F.lit(alpha) / (F.col("words") + F.lit(alpha) * vocab.scalar())).alias("unseen"),
-    )
-    weights = per_token.select(
-        "token", "label", (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("w")
-    )
-    return weights, class_scores
-
-
-def predict(docs: DataFrame, weights: DataFrame, class_scores: DataFrame) -> DataFrame:
-    """Add ``predicted`` to (line_id, tokens) rows: the best-scoring class,
-    ties to the smaller class name."""
-    exploded = docs.select("line_id", F.explode("tokens").alias("token"))
-    bonus = (
-        exploded.join(broadcast_if_small(weights), "token")
-        .groupBy("line_id", "label").agg(F.sum("w").alias("w"))
-        .groupBy("line_id").agg(F.map_from_entries(F.collect_list(F.struct("label", "w"))).alias("bonus"))
-    )
-    class_list = class_scores.agg(F.collect_list(F.struct("label", "prior", "unseen")).alias("c")).scalar()
-    scored = docs.join(bonus, "line_id", "left").withColumn("_classes", class_list)
-    n = F.size("tokens")
-    scores = F.transform(
-        "_classes",
-        lambda c: F.struct(
-            (c["prior"] + n * c["unseen"] + F.coalesce(F.col("bonus")[c["label"]], F.lit(0.0))).alias("s"),
-            c["label"].alias("label"),
-        ),
-    )
-    with_scores = scored.withColumn("_scores", scores)
-    best = F.array_max(F.transform("_scores", lambda x: x["s"]))
-    winners = F.filter("_scores", lambda x: x["s"] == best)
-    return with_scores.withColumn(
-        "predicted", F.array_min(F.transform(winners, lambda x: x["label"]))
-    ).drop("_classes", "_scores", "bonus")
-
-
-def held_out(line_id: Column | str = "line_id", every: int = 5) -> Column:
+def held_out(line_id: str = "line_id", every: int = 5) -> Column:
     """Lines kept out of training for evaluation: line ids divisible by ``every``."""
-    c = F.col(line_id) if isinstance(line_id, str) else line_id
-    return (c % F.lit(every)) == 0
-
-
-def suggest_categories(
-    ledger: DataFrame, tagged: DataFrame, alpha: float = 1.0
-) -> tuple[DataFrame, DataFrame]:
-    """Train on labelled, non-held-out lines; return (predictions for
-    untagged lines, evaluation on held-out labelled lines)."""
-    docs = ledger.select("line_id", "username", "tags", text_tokens().alias("tokens"))
-    labelled = docs.join(line_labels(tagged), "line_id")
-    weights, class_scores = train(labelled.where(~held_out()), alpha)
-    untagged = docs.where(F.col("tags").isNull())
-    predictions = predict(untagged, weights, class_scores).select(
-        "line_id", "username", F.col("predicted").alias("predicted_category")
+    return (F.col(line_id) % F.lit(every)) == 0
+
+
+def train(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+    """Fit on rows with description, account_name and label."""
+    labels = StringIndexer(inputCol="label", outputCol="_label", stringOrderType="alphabetAsc")
+    labels_model = labels.fit(labelled)
+    stages = [
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
+                   rawPredictionCol="_raw", probabilityCol="_probability", smoothing=smoothing),
+        IndexToString(inputCol="_prediction", outputCol="predicted", labels=labels_model.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels_model.transform(labelled.withColumn("_tokens", text_tokens())))
+
+
+def predict(lines: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted``, the likeliest category; it depends on the texts only."""
+    return model.transform(lines.withColumn("_tokens", text_tokens())).select(*lines.columns, "predicted")
+
+
+def guess_by_account(labelled: DataFrame, min_lines: int = 20) -> tuple[DataFrame, DataFrame]:
+    """The plain guess that the model is measured against: the most frequent
+    label of each account name with at least ``min_lines`` labelled lines, and
+    the most frequent label overall.  Ties go to the smaller label."""
+    most = F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("guess")
+    counts = labelled.groupBy("account_name", "label").agg(F.count("*").alias("n"))
+    by_account = counts.where(F.col("account_name").isNotNull()).groupBy("account_name").agg(
+        most, F.sum("n").alias("lines")).where(F.col("lines") >= min_lines).drop("lines")
+    return by_account, counts.groupBy("label").agg(F.sum("n").alias("n")).agg(most)
+
+
+def accuracy_against_guess(evaluation: DataFrame, training: DataFrame) -> DataFrame:
+    """One row: accuracy of ``predicted`` and of the plain guess on labelled rows."""
+    by_account, overall = guess_by_account(training)
+    guess = F.coalesce(F.col("guess"), overall.scalar())
+    return evaluation.join(by_account, "account_name", "left").agg(
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("model_accuracy"),
+        F.avg((guess == F.col("label")).cast("double")).alias("guess_accuracy"),
     )
-    evaluation = predict(labelled.where(held_out()), weights, class_scores)
-    return predictions, evaluation
 
 
-def accuracy_against_baseline(evaluation: DataFrame, training: DataFrame) -> DataFrame:
-    """One row: held-out accuracy of the model and of each user's most
-    frequent training label (ties to the smaller label)."""
-    counts = training.groupBy("username", "label").agg(F.count("*").alias("n"))
-    majority = counts.groupBy("username").agg(
-        F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("majority")
-    )
-    joined = evaluation.join(majority, "username", "left")
-    return joined.agg(
-        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("model_accuracy"),
-        F.avg(F.coalesce(F.col("majority") == F.col("label"), F.lit(False)).cast("double")).alias("baseline_accuracy"),
+def suggest_rule_categories(tagged: DataFrame) -> DataFrame:
+    """A category for each keyword that has none, by votes of its accounts.
+
+    ``tagged`` are tag pieces with account_name.  A keyword's accounts are the
+    (username, account_name) pairs with a line carrying it; each piece with a
+    known category on those accounts is one vote.  Votes are summed per
+    account before they meet the keywords.
+    """
+    account = ["username", "account_name"]
+    pieces = tagged.where(F.col("account_name").isNotNull())
+    known = F.col("category") != F.lit(UNCATEGORIZED)
+    votes = pieces.where(known).groupBy(*account, "category").agg(F.count("*").alias("votes"))
+    keywords = pieces.where(~known & (F.col("tag") != F.lit(""))).select("tag", *account).distinct()
+    accounts = keywords.groupBy("tag").agg(F.count("*").alias("accounts"))
+    per_category = keywords.join(votes, account).groupBy("tag", "category").agg(F.sum("votes").alias("votes"))
+    most = F.max("votes")
+    return (
+        per_category.groupBy("tag")
+        .agg(F.min_by("category", F.struct(-F.col("votes"), F.col("category"))).alias("suggested_category"),
+             most.alias("votes"), (most / F.sum("votes")).cast("double").alias("share"))
+        .join(accounts, "tag")
+        .select("tag", "suggested_category", "accounts", "votes", "share")
     )

@@ -12,7 +12,7 @@ months or categories per user), never over raw ledger lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
@@ -26,7 +26,6 @@ from ledgerlens.functions import (
     parse_plain_decimal,
 )
 from ledgerlens.operators.budgets import total
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.tagging import INCOME, spend_only
 
 # ---------------------------------------------------------------- totals
@@ -50,16 +49,13 @@ def yearly_totals(ledger: DataFrame) -> DataFrame:
 
 def yearly_summary(ledger: DataFrame) -> DataFrame:
     """Twelve monthly totals per user and year with an Indian-grouped label."""
-    lines = dated(ledger)
-    monthly = lines.groupBy("username", "year", "month").agg(total().alias("total_amount"))
-    months = (
-        lines.select("username", "year").distinct()
-        .select("username", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    )
-    padded = months.join(monthly, ["username", "year", "month"], "left")
-    amount = F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(18,2)")
+    monthly = dated(ledger).groupBy("username", "year", "month").agg(total().alias("total"))
+    years = monthly.groupBy("username", "year").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("totals"))
+    padded = years.select("username", "year", "totals", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    amount = F.coalesce(F.col("totals")[F.col("month")], F.lit(0)).cast("decimal(18,2)")
     return padded.select(
-        "username", "year", F.col("month").cast("int").alias("month"),
+        "username", "year", "month",
         month_name("month").alias("month_name"),
         amount.alias("total_amount"),
         format_indian_rupees(amount).alias("total_label"),
@@ -159,6 +155,24 @@ def budget_suggestions(breakdown: DataFrame, months: int = 6) -> DataFrame:
         F.greatest(F.ceil(middle / 2), F.lit(0)).cast("decimal(18,2)").alias("suggested_budget"))
 
 
+def monthly_grain(tagged: DataFrame, *more: Column) -> DataFrame:
+    """Tag pieces summed per user, month and category.
+
+    ``amount`` adds every piece, ``line_amount`` each line once, and ``date``
+    is the month's first day; so the reports above, which only add amounts by
+    month, year or category, give the same results on this small table.
+    ``more`` are further aggregates of the pieces.
+    """
+    return tagged.groupBy("username", "year", "month", month_start("date").alias("date"), "category").agg(
+        total().alias("amount"), total(F.when(F.col("piece_no") == 0, F.col("amount"))).alias("line_amount"),
+        *more)
+
+
+def by_line(monthly: DataFrame) -> DataFrame:
+    """The monthly table with each line counted once, for totals over lines."""
+    return monthly.select("username", "year", "month", "date", F.col("line_amount").alias("amount"))
+
+
 def month_over_month_spend_change(trend: DataFrame) -> DataFrame:
     """Each month's spend against the calendar month just before it."""
     prev = trend.select(
@@ -256,7 +270,7 @@ def unusual_spend_lines(tagged: DataFrame, min_lines: int = 10, sigmas: float =
         .where((F.col("n") >= min_lines) & (F.col("stddev") > 0))
         .drop("n")
     )
-    joined = pairs.join(broadcast_if_small(stats), ["username", "category"])
+    joined = pairs.join(stats, ["username", "category"])
     value = F.col("amount").cast("double")
     return joined.where(value > F.col("mean") + F.lit(sigmas) * F.col("stddev")).select(
         "line_id", "username", "category", "amount", "mean", "stddev",
@@ -270,39 +284,25 @@ def unusual_spend_lines(tagged: DataFrame, min_lines: int = 10, sigmas: float =
 def backfill_account_tags(ledger: DataFrame, assignments: DataFrame) -> DataFrame:
     """Give untagged lines the latest tags assigned to their account and period.
 
-    Assignments are first reduced to the latest one per (user, account, year,
-    month-or-whole-year), so each line meets at most two candidates: its
-    month's and its year's.  Both lookups are equi-joins on the small,
-    aggregated side; the ledger is never regrouped.  Adds ``backfilled``.
+    Assignments are first reduced to one row per (user, account, year) that
+    holds the latest one of each month and of the whole year (month 0), so a
+    line meets at most one row.  Only untagged lines with an account take part
+    in the join; all others pass by it.  Adds ``backfilled``.
     """
-    usable = assignments.where(~is_blank("new_tags"))
-    order = F.struct("submitted_at", "assignment_id")
-    latest = usable.groupBy("username", "account_name", "year", "month").agg(
-        F.max_by("new_tags", order).alias("new_tags"), F.max(order).alias("order")
-    )
-    by_month = broadcast_if_small(
-        latest.where(F.col("month").isNotNull()).select(
-            "username", "account_name", "year", "month",
-            F.col("new_tags").alias("_month_tags"), F.col("order").alias("_month_order"),
-        )
-    )
-    by_year = broadcast_if_small(
-        latest.where(F.col("month").isNull()).select(
-            "username", "account_name", "year",
-            F.col("new_tags").alias("_year_tags"), F.col("order").alias("_year_order"),
-        )
-    )
-    keys_m = ["username", "account_name", "year", "month"]
-    keys_y = ["username", "account_name", "year"]
-    joined = ledger.join(by_month, keys_m, "left").join(by_year, keys_y, "left")
-    month_wins = F.col("_year_order").isNull() | (
-        F.col("_month_order").isNotNull() & (F.col("_month_order") > F.col("_year_order"))
-    )
-    candidate = F.when(month_wins, F.col("_month_tags")).otherwise(F.col("_year_tags"))
-    applies = F.col("tags").isNull() & candidate.isNotNull()
-    return joined.withColumn("backfilled", applies).withColumn(
-        "tags", F.when(applies, candidate).otherwise(F.col("tags"))
-    ).drop("_month_tags", "_month_order", "_year_tags", "_year_order")
+    real_month = F.col("month").isNull() | F.col("month").between(1, 12)
+    latest = assignments.where(~is_blank("new_tags") & real_month).groupBy(
+        "username", "account_name", "year", F.coalesce("month", F.lit(0)).alias("month")
+    ).agg(F.max(F.struct("submitted_at", "assignment_id", "new_tags")).alias("last"))
+    by_year = latest.groupBy("username", "account_name", "year").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "last"))).alias("_assigned"))
+    open_line = F.col("tags").isNull() & F.col("account_name").isNotNull() & F.col("year").isNotNull()
+    assigned = F.greatest(F.col("_assigned")[F.col("month")], F.col("_assigned")[F.lit(0)])["new_tags"]
+    filled = (
+        ledger.where(open_line).join(by_year, ["username", "account_name", "year"], "left")
+        .withColumn("tags", assigned).drop("_assigned").select(*ledger.columns)
+        .withColumn("backfilled", F.col("tags").isNotNull())
+    )
+    return ledger.where(~open_line).withColumn("backfilled", F.lit(False)).unionByName(filled)
 
 
 # ------------------------------------------------------------- listings
@@ -370,24 +370,25 @@ CONTENT_COLUMNS = (
 def ledger_quality_report(lines: DataFrame) -> DataFrame:
     """Per user, counts of lines that reports drop or treat specially.
 
-    ``lines`` are the raw captured lines; their typed values are derived in
-    the same pass, so no join is needed.  Repeats are counted by grouping
-    identical raw contents first, so the distinct count never needs all of
-    one user's lines in one task.
+    ``lines`` are the raw captured lines.  Identical contents are grouped
+    first, which gives the repeats, and every other count is a sum over those
+    groups; so the lines are read once and no task needs all of one user's.
     """
-    typed_date = parse_iso_date_prefix("date")
-    typed_amount = parse_plain_decimal("amount")
-    counts = lines.groupBy("username").agg(
-        F.count("*").alias("lines"),
-        F.count(F.when(typed_date.isNull(), True)).alias("undated"),
-        F.count(F.when(~is_blank("amount") & typed_amount.isNull(), True)).alias("bad_amount"),
-        F.count(F.when(empty_to_null("tags").isNull(), True)).alias("untagged"),
+    contents = lines.groupBy("username", *CONTENT_COLUMNS).agg(
+        F.count("*").alias("n"),
         F.count(F.when(~F.col("file_header").contains("Account Name"), True)).alias("legacy"),
     )
-    contents = lines.groupBy("username", *CONTENT_COLUMNS).agg(F.count("*").alias("n"))
-    repeats = contents.groupBy("username").agg(F.sum(F.col("n") - 1).cast("long").alias("repeated"))
-    return counts.join(repeats, "username").select(
-        "username", "lines", "undated", "bad_amount", "untagged", "legacy", "repeated"
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("long")
+
+    return contents.groupBy("username").agg(
+        F.sum("n").cast("long").alias("lines"),
+        lines_where(parse_iso_date_prefix("date").isNull()).alias("undated"),
+        lines_where(~is_blank("amount") & parse_plain_decimal("amount").isNull()).alias("bad_amount"),
+        lines_where(empty_to_null("tags").isNull()).alias("untagged"),
+        F.sum("legacy").cast("long").alias("legacy"),
+        F.sum(F.col("n") - 1).cast("long").alias("repeated"),
     )
 
 
@@ -430,7 +431,7 @@ def user_ledger_profile(
 
 def unmapped_tags(tagged: DataFrame, resolved: DataFrame) -> DataFrame:
     """Tags used in the ledger that no rule maps."""
-    keys = broadcast_if_small(resolved.select(F.col("tag_key").alias("tag")))
+    keys = resolved.select(F.col("tag_key").alias("tag"))
     used = tagged.where(F.col("tag").isNotNull() & (F.col("tag") != F.lit("")))
     return used.join(keys, "tag", "left_anti").groupBy("tag").agg(
         F.count("*").alias("lines"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import normalize_tag, strip_whitespace
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ordering import index_in_order
 
 UNCATEGORIZED = "Uncategorized"
@@ -84,8 +83,8 @@ def tag_pieces(ledger: DataFrame, *keep: str) -> DataFrame:
 
 def categorize(ledger: DataFrame, resolved: DataFrame, *keep: str) -> DataFrame:
     """Tag pieces with their category; unknown, empty and null tags are
-    Uncategorized.  The dictionary side is broadcast when its size allows."""
-    lookup = broadcast_if_small(resolved.select("tag_key", F.col("category").alias("rule_category")))
+    Uncategorized.  Spark broadcasts the dictionary when its size allows."""
+    lookup = resolved.select("tag_key", F.col("category").alias("rule_category"))
     pieces = tag_pieces(ledger, *keep)
     return pieces.join(lookup, pieces["tag"] == lookup["tag_key"], "left").select(
         "line_id",
@@ -117,10 +116,12 @@ def keyword_tags(df: DataFrame, text_col: str, resolved: DataFrame, out_col: str
 
     The key list is a scalar subquery: computed once, bounded by the
     dictionary's size, and attached to each row without a join or shuffle.
+    The text is handed to the search as a lambda's argument, so it is
+    lower-cased once a row and not once a key.
     """
     with_keys = df.withColumn("_keys", keyword_array(resolved).scalar())
-    lowered = F.lower(F.col(text_col))
-    found = F.filter("_keys", lambda k: lowered.contains(k))
+    texts = F.array(F.lower(F.col(text_col)))
+    found = F.get(F.transform(texts, lambda text: F.filter("_keys", lambda k: text.contains(k))), F.lit(0))
     return with_keys.withColumn(
         out_col, F.nullif(F.array_join(found, ", "), F.lit(""))
     ).drop("_keys")
@@ -129,9 +130,7 @@ def keyword_tags(df: DataFrame, text_col: str, resolved: DataFrame, out_col: str
 def entry_category(df: DataFrame, tags_col: str, resolved: DataFrame) -> DataFrame:
     """Look up the whole tag text (stripped, lower-cased) as one key; blank,
     null or unknown text is Uncategorized.  Adds ``entry_category``."""
-    lookup = broadcast_if_small(
-        resolved.select(F.col("tag_key").alias("_key"), F.col("category").alias("_cat"))
-    )
+    lookup = resolved.select(F.col("tag_key").alias("_key"), F.col("category").alias("_cat"))
     keyed = df.withColumn("_lookup", normalize_tag(tags_col))
     return (
         keyed.join(lookup, keyed["_lookup"] == lookup["_key"], "left")
@@ -155,7 +154,7 @@ def new_rules_from_assignments(assignments: DataFrame, rules: DataFrame) -> Data
     ).select(
         "submitted_at", "assignment_id", "pos", strip_whitespace("piece").alias("tag"),
     ).where(F.col("tag") != F.lit(""))
-    known = broadcast_if_small(resolved.select("tag_key"))
+    known = resolved.select("tag_key")
     unknown = pieces.join(known, F.lower(pieces["tag"]) == known["tag_key"], "left_anti")
     firsts = unknown.groupBy(F.lower("tag").alias("key")).agg(
         F.min_by("tag", F.struct("submitted_at", "assignment_id", "pos")).alias("tag"),

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import classify
+from ledgerlens.operators import classify, recurring
 from ledgerlens.operators import reports as R
-from ledgerlens.operators.tagging import categorize, new_rules_from_assignments, spend_only
+from ledgerlens.operators.tagging import INCOME, categorize, new_rules_from_assignments, spend_only
 from ledgerlens.plans import common
 from ledgerlens.plans.sinks import (
     append_to_ledger,
@@ -61,39 +61,41 @@ def yearly_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.yearly_category_totals(common.tagged(spark, data_dir))
 
 
-def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Padded monthly totals per user-year.  ``yearly_summary_bundle`` also
-    delivers the category and yearly totals of the same years."""
-    return R.yearly_summary(common.ledger(spark, data_dir))
+def deliver_yearly(monthly: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write the three tables of the yearly page; returns the monthly totals.
 
+    ``monthly`` is the ledger at the grain of ``reports.monthly_grain``.
+    """
+    wh.write_snapshot(R.yearly_category_totals(monthly), "yearly_category_totals")
+    wh.write_snapshot(R.yearly_totals(R.by_line(monthly)), "yearly_totals")
+    return wh.keep(R.yearly_summary(R.by_line(monthly)), "yearly_summary")
 
-def yearly_summary_bundle(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    ledger = common.ledger(spark, data_dir)
-    return {
-        "yearly_summary": R.yearly_summary(ledger),
-        "yearly_category_totals": R.yearly_category_totals(common.tagged(spark, data_dir, source=ledger)),
-        "yearly_totals": R.yearly_totals(ledger),
-    }
 
+def deliver_portfolio(monthly: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write the headline sums and the four charts' data of the portfolio
+    page; returns the sums."""
+    wh.write_snapshot(R.spending_distribution(monthly), "spending_distribution")
+    wh.write_snapshot(R.spending_trend(monthly), "spending_trend")
+    wh.write_snapshot(R.savings_trend(monthly), "savings_trend")
+    wh.write_snapshot(R.spending_breakdown(monthly), "spending_breakdown")
+    return wh.keep(R.portfolio_overview(monthly), "portfolio_overview")
 
-# ------------------------------------------------------------- portfolio
 
+def yearly_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Padded monthly totals per user-year; the category and yearly totals of
+    the same years are written beside them from one pass over the ledger."""
+    wh = _warehouse(spark, data_dir, warehouse)
+    return deliver_yearly(wh.stage(R.monthly_grain(common.tagged(spark, data_dir))), wh)
 
-def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.portfolio_overview(common.tagged(spark, data_dir))
 
+# ------------------------------------------------------------- portfolio
 
-def portfolio_bundle(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The portfolio page: headline sums plus the four charts' data, all from
-    one categorised ledger."""
-    tagged = common.tagged(spark, data_dir)
-    return {
-        "portfolio_overview": R.portfolio_overview(tagged),
-        "spending_distribution": R.spending_distribution(tagged),
-        "spending_trend": R.spending_trend(tagged),
-        "savings_trend": R.savings_trend(tagged),
-        "spending_breakdown": R.spending_breakdown(tagged),
-    }
+
+def portfolio_overview(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """All-time income, spend and savings; the charts' data is written beside
+    them from one pass over the ledger."""
+    wh = _warehouse(spark, data_dir, warehouse)
+    return deliver_portfolio(wh.stage(R.monthly_grain(common.tagged(spark, data_dir))), wh)
 
 
 def spending_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,21 +338,42 @@ def transaction_report(
 # ---------------------------------------------------------- suggestions
 
 
+def _labelled_lines(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
+    pieces = categorize(ledger, resolved, "description", "account_name")
+    return classify.line_labels(pieces, "description", "account_name")
+
+
 def learn_category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested category for every untagged line, from a naive Bayes model
-    trained on lines with exactly one known category."""
+    trained on lines with exactly one known category (null if there is none)."""
     ledger = common.ledger(spark, data_dir)
-    predictions, _ = classify.suggest_categories(ledger, common.tagged(spark, data_dir, source=ledger))
-    return predictions
+    labelled = _labelled_lines(ledger, common.resolved_rules(spark, data_dir)).where(~classify.held_out())
+    untagged = ledger.where(F.col("tags").isNull()).select("line_id", "username", "description", "account_name")
+    if labelled.isEmpty():
+        return untagged.select("line_id", "username", F.lit(None).cast("string").alias("predicted_category"))
+    return classify.predict(untagged, classify.train(labelled)).select(
+        "line_id", "username", F.col("predicted").alias("predicted_category"))
 
 
 def category_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of the suggestion model against the per-user
-    majority baseline."""
-    ledger = common.ledger(spark, data_dir)
-    tagged = common.tagged(spark, data_dir, source=ledger)
-    _, evaluation = classify.suggest_categories(ledger, tagged)
-    training = ledger.select("line_id", "username").join(classify.line_labels(tagged), "line_id").where(
-        ~classify.held_out()
-    )
-    return classify.accuracy_against_baseline(evaluation, training)
+    """Accuracy on held-out lines of the suggestion model and of the most
+    frequent category of the line's account."""
+    labelled = _labelled_lines(common.ledger(spark, data_dir), common.resolved_rules(spark, data_dir))
+    training = labelled.where(~classify.held_out())
+    evaluation = classify.predict(labelled.where(classify.held_out()), classify.train(training))
+    return classify.accuracy_against_guess(evaluation, training)
+
+
+def suggest_rule_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for keywords that the dictionary lacks or leaves Uncategorized."""
+    return classify.suggest_rule_categories(common.tagged(spark, data_dir, "username", "account_name"))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that a user pays every month with a similar amount."""
+    tagged = common.tagged(spark, data_dir, "username", "date", "amount", "account_name")
+    payable = R.dated(tagged).where((F.col("amount") > 0) & F.col("account_name").isNotNull())
+    # A line with any income tag is no payment, so its pieces are looked at together.
+    lines = payable.groupBy("line_id", "username", "date", "amount", "account_name").agg(
+        F.bool_or(F.col("category") == F.lit(INCOME)).alias("income"))
+    return recurring.recurring_payments(lines.where(~F.col("income")))

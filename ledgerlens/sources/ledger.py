@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions import empty_to_null, parse_iso_date_prefix, parse_plain_decimal
 from ledgerlens.sources.tables import read_table
@@ -25,21 +24,6 @@ LEDGER_COLUMNS = (
     "amount", "direction", "entry_category", "payment_method", "tags",
 )
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("username", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("account_name", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("amount", T.DecimalType(18, 2)),
-    T.StructField("direction", T.StringType()),
-    T.StructField("entry_category", T.StringType()),
-    T.StructField("payment_method", T.StringType()),
-    T.StructField("tags", T.StringType()),
-])
-
 
 def type_ledger_lines(lines: DataFrame) -> DataFrame:
     """Raw ledger lines -> typed ledger rows, one per line."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns of each raw table, in stored order.
+# Columns that jobs use of each raw table, in stored order.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "ledger_lines": (
         "line_id", "username", "file_path", "file_header", "line_no", "date",
@@ -34,6 +34,7 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     ),
     "app_users": ("username", "registered_at"),
     "user_signups": ("signup_id", "username", "requested_at"),
+    "stmt_workbooks": ("workbook_id", "username", "file_name", "content"),
 }
 
 

@@ -52,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,13 +60,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
@@ -116,29 +116,35 @@ class Warehouse:
         table: str,
         key: tuple[str, ...],
         partition_by: tuple[str, ...] = (),
-    ) -> DataFrame:
-        """Append the rows whose key is not yet in the table; return them.
+    ) -> None:
+        """Append the rows whose key is not yet in the table.
 
         The anti-join reads only the key columns of the partitions the new
         rows fall into (partition pruning), so its cost follows the append,
         not the table; a rerun of an interrupted job appends exactly the rows
         that are missing.  ``rows`` must be unique on ``key``, and a key must
-        always land in the same partition.
+        always land in the same partition.  Rows that are costly to compute
+        should be staged first, since finding their partitions reads them too.
         """
         schema = rows.schema
-        self.ensure_table(table, schema, partition_by)
-        existing = self.read(table, schema)
-        for col in partition_by:
-            # Only partitions the new rows fall into can hold their keys; the
-            # distinct partition values of one append are few (e.g. years).
-            values = [r[0] for r in rows.select(col).distinct().collect()]
-            present = F.col(col).isin([v for v in values if v is not None])
-            if None in values:
-                present = present | F.col(col).isNull()
-            existing = existing.where(present)
-        new = rows.join(existing.select(*key), list(key), "left_anti").select(*schema.names)
+        new = rows
+        if path_exists(self.spark, self.path(table)):
+            existing = self.read(table, schema)
+            for col in partition_by:
+                # Only partitions the new rows fall into can hold their keys; the
+                # distinct partition values of one append are few (e.g. years).
+                values = [r[0] for r in rows.select(col).distinct().collect()]
+                present = F.col(col).isin([v for v in values if v is not None])
+                if None in values:
+                    present = present | F.col(col).isNull()
+                existing = existing.where(present)
+            new = rows.join(existing.select(*key), list(key), "left_anti").select(*schema.names)
         new.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
-        return new
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` once and return the written copy, for jobs that use
+        them several times.  Staged copies are of no use once a job has ended."""
+        return self.keep(rows, "_staged")
 
     # -- snapshot tables -----------------------------------------------
     def write_snapshot(self, rows: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -148,6 +154,10 @@ class Warehouse:
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
+    def keep(self, rows: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``rows`` as a new version of ``table`` and return the written copy."""
+        return self.spark.read.schema(rows.schema).parquet(self.write_snapshot(rows, table, partition_by))
+
     def latest_snapshot(self, table: str) -> str | None:
         """Path of the newest committed version of ``table``, if any."""
         versions = sorted(
@@ -164,8 +174,3 @@ class Warehouse:
         if path is None:
             return None
         return self.spark.read.schema(schema).parquet(path)
-
-
-def with_year_partition(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add the ``year`` partition column derived from a date column."""
-    return df.withColumn("year", F.year(date_col).cast("int"))

@@ -1,25 +1,27 @@
 """Decoding uploaded .xlsx workbooks into positional cell rows.
 
-Spark has no spreadsheet source, so workbooks are read as binary files and
-decoded on the executors with ``mapInPandas``: each task opens its files one
+Spark has no spreadsheet source, so workbooks, read as binary files or held in
+a table's column, are decoded on the executors with ``mapInPandas``: each task opens its files one
 at a time (a workbook is a zip of XML parts) and streams the first sheet's
 rows out.  Only the first seven columns (A-G) are kept.  A file that cannot
 be decoded yields one row with ``error`` set instead of failing the job.
 
 Upload folders are laid out as ``<root>/<username>/<upload_id>/<file name>``
-(path segments URL-quoted); the decoded cells are staged once as Parquet,
-after which every statement job reads the columnar copy.
+(path segments URL-quoted).
 """
 
 from __future__ import annotations
 
 import io
+import math
+import posixpath
 import re
+import struct
 import sys
-import urllib.parse
 import zipfile
 import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -32,12 +34,15 @@ NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 CELL_COUNT = 7
+# From 1899-12-30, where day numbers normally start, to 1904-01-01.
+DAYS_TO_1904 = 1462
 ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 DECODED_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("row_no", T.LongType())]
+    [T.StructField("upload_id", T.LongType()), T.StructField("username", T.StringType()),
+     T.StructField("file_name", T.StringType()), T.StructField("row_no", T.LongType())]
     + [T.StructField(f"c{i}", T.StringType()) for i in range(CELL_COUNT)]
-    + [T.StructField("error", T.StringType())]
+    + [T.StructField("from_1904", T.BooleanType()), T.StructField("error", T.StringType())]
 )
 
 
@@ -55,19 +60,24 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _first_sheet(zf: zipfile.ZipFile) -> str:
-    try:
-        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-        first = book.find(f"{NS_MAIN}sheets/{NS_MAIN}sheet")
-        rid = first.get(f"{NS_REL}id")
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels.iter(f"{NS_PKG_REL}Relationship"):
-            if rel.get("Id") == rid:
-                target = rel.get("Target").lstrip("/")
-                return target if target.startswith("xl/") else f"xl/{target}"
-    except (KeyError, AttributeError, ElementTree.ParseError):
-        pass
-    return "xl/worksheets/sheet1.xml"
+def _first_sheet(zf: zipfile.ZipFile) -> tuple[str, bool]:
+    """Part name of the sheet listed first, and whether the workbook counts
+    days from 1904.  A zip without these parts is no workbook (KeyError)."""
+    book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+    properties = book.find(f"{NS_MAIN}workbookPr")
+    from_1904 = properties is not None and properties.get("date1904", "0").lower() in ("1", "true")
+    rid = book.find(f"{NS_MAIN}sheets/{NS_MAIN}sheet").get(f"{NS_REL}id")
+    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    targets = {rel.get("Id"): rel.get("Target") for rel in rels.iter(f"{NS_PKG_REL}Relationship")}
+    target = targets[rid]
+    return target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}"), from_1904
+
+
+def _text(element: ElementTree.Element) -> str:
+    """The text of a string item: its own or that of its formatted runs, but
+    not its reading aid (phonetic runs)."""
+    own = element.findall(f"{NS_MAIN}t") + element.findall(f"{NS_MAIN}r/{NS_MAIN}t")
+    return "".join(t.text or "" for t in own)
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -75,23 +85,27 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
     except KeyError:
         return []
-    return ["".join(t.text or "" for t in si.iter(f"{NS_MAIN}t")) for si in root.iter(f"{NS_MAIN}si")]
+    return [_text(si) for si in root.iter(f"{NS_MAIN}si")]
 
 
 def _number_text(v: str) -> str:
+    """A number as plain decimal text, without exponent or '.0'."""
     try:
-        f = float(v)
+        number = float(v)
     except ValueError:
         return v
-    return str(int(f)) if f.is_integer() and "e" not in v.lower() else v
+    if not math.isfinite(number):
+        return v
+    return str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
-    """Yield (0-based row number, seven cell texts) for each row element of
-    the first sheet, in sheet order."""
+def decode_workbook(content: bytes) -> Iterator[tuple[int, list, bool]]:
+    """Yield (0-based row number, seven cell texts, whether days count from
+    1904) for each row element of the first sheet, in sheet order."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = _shared_strings(zf)
-        with zf.open(_first_sheet(zf)) as sheet:
+        part, from_1904 = _first_sheet(zf)
+        with zf.open(part) as sheet:
             next_row = 0
             for _, el in ElementTree.iterparse(sheet):
                 if el.tag != f"{NS_MAIN}row":
@@ -107,7 +121,8 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
                         continue
                     kind = c.get("t")
                     if kind == "inlineStr":
-                        text = "".join(t.text or "" for t in c.iter(f"{NS_MAIN}t"))
+                        inline = c.find(f"{NS_MAIN}is")
+                        text = None if inline is None else _text(inline)
                     else:
                         v = c.find(f"{NS_MAIN}v")
                         raw = v.text if v is not None else None
@@ -120,59 +135,62 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
                         else:
                             text = _number_text(raw)
                     cells[col] = None if text is None else _unescape(text)
-                yield row_no, cells
+                yield row_no, cells, from_1904
                 el.clear()
 
 
 # What the standard library raises for files that are cut off, damaged, encrypted or no workbook at all.
 UNREADABLE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, TypeError, ValueError,
+    zipfile.BadZipFile, zlib.error, struct.error, AttributeError, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, TypeError, ValueError,
 )
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = DECODED_SCHEMA.names
+    empty = [None] * CELL_COUNT
     for files in batches:
-        for path, content in zip(files["path"], files["content"]):
-            rows = []
+        for upload_id, username, file_name, content in files.itertuples(index=False):
+            file = [upload_id, username, file_name]
             try:
-                for row_no, cells in decode_workbook(bytes(content)):
-                    rows.append([path, row_no, *cells, None])
+                rows = [[*file, row_no, *cells, from_1904, None]
+                        for row_no, cells, from_1904 in decode_workbook(bytes(content or b""))]
             except UNREADABLE as exc:
-                rows = [[path, None, *([None] * CELL_COUNT), f"{type(exc).__name__}: {exc}"]]
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
+                rows = [[*file, None, *empty, None, f"{type(exc).__name__}: {exc}"]]
+            yield pd.DataFrame(rows or [[*file, None, *empty, None, None]], columns=DECODED_SCHEMA.names)
+
+
+def decode_contents(files: DataFrame) -> DataFrame:
+    """Positional cell rows of workbook files.
+
+    ``files`` has the columns upload_id, username, file_name and content.  A
+    file without any row gives one row of nulls, one that cannot be decoded
+    (null content too) such a row with ``error`` set.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return files.select("upload_id", "username", "file_name", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
+def whole_days(cells: DataFrame) -> DataFrame:
+    """Cells whose day numbers in the first column are whole and count from
+    1899-12-30, also where the workbook counts from 1904."""
+    number = F.when(F.col("c0").rlike(r"^[0-9]{1,9}(\.[0-9]+)?$"), F.floor(F.col("c0").try_cast("double")))
+    day = number + F.when(F.col("from_1904"), F.lit(DAYS_TO_1904)).otherwise(F.lit(0))
+    return cells.withColumn("c0", F.coalesce(day.cast("string"), F.col("c0")))
 
 
 def decode_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Decode every workbook (``*.xls*``) under ``root`` into positional cell rows with
     username, upload_id and file_name taken from the folder layout."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xls*")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "content")
     )
-    decoded = files.mapInPandas(_decode_batches, DECODED_SCHEMA)
     parts = F.split(F.col("path"), "/")
     n = F.size(parts)
-    return decoded.select(
+    return decode_contents(files.select(
         F.get(parts, n - 2).try_cast("long").alias("upload_id"),
         F.url_decode(F.get(parts, n - 3)).alias("username"),
         F.url_decode(F.get(parts, n - 1)).alias("file_name"),
-        "row_no",
-        *[f"c{i}" for i in range(CELL_COUNT)],
-        "error",
-    )
-
-
-def stage_cells(cells: DataFrame, path: str) -> None:
-    """Write decoded cells once as Parquet; statement jobs read this copy."""
-    cells.write.mode("errorifexists").parquet(path)
-
-
-def quote_segment(text: str) -> str:
-    """Folder-safe form of a username or file name in the upload layout."""
-    return urllib.parse.quote(text, safe="")
+        "content",
+    ))

@@ -117,7 +117,8 @@ def test_statement_header_rejects_and_counterparty(spark, rules):
     assert (tx[(1, 4)].amount, tx[(1, 4)].direction, tx[(1, 4)].date) == (Decimal("250.00"), "Income", dt.date(2025, 12, 2))
     assert (tx[(1, 5)].amount, tx[(1, 5)].date) == (Decimal("99.00"), dt.date(2026, 2, 20))
     assert tx[(1, 6)].reason == "bad_date" and tx[(1, 7)].reason == "bad_date"
-    imported = {r.row_no: r for r in S.statement_ledger_rows(S.classify_rows(cells), resolve_tag_rules(rules)).collect()}
+    outcomes = S.statement_outcomes(S.classify_rows(cells), resolve_tag_rules(rules))
+    imported = {r.row_no: r for r in S.statement_ledger_rows(outcomes).collect()}
     assert imported[3].account_name == "ACME" and imported[3].tags == "food"
     assert imported[4].account_name == "Debit Card" and imported[4].tags == "fuel, car"
     assert imported[5].account_name == "Unknown" and imported[5].tags is None

@@ -6,16 +6,17 @@ import os
 import tempfile
 import zipfile
 
+from ledgerlens.plans.statement_jobs import workbook_outcomes
 from ledgerlens.sources.workbooks import decode_workbook, decode_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def build(path: str, sheet_rows: str, shared: list[str]) -> None:
+def build(path: str, sheet_rows: str, shared: list[str], properties: str = "") -> None:
     with zipfile.ZipFile(path, "w") as zf:
         zf.writestr("xl/workbook.xml",
-                    f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                    f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{properties}<sheets>'
                     f'<sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
         zf.writestr("xl/_rels/workbook.xml.rels",
                     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
@@ -37,7 +38,7 @@ def test_decode_first_sheet_with_shared_and_inline_strings():
     path = os.path.join(tempfile.mkdtemp(), "s.xlsx")
     build(path, ROWS, ["Statement", "Txn Date"])
     rows = list(decode_workbook(open(path, "rb").read()))
-    assert [r for r, _ in rows] == [0, 2, 3]
+    assert [row_no for row_no, _, _ in rows] == [0, 2, 3]
     assert rows[1][1][:5] == ["Txn Date", None, " UPI/DR/1/ACME /BK ", None, "1200.5"]
     assert rows[2][1][:2] == ["45662", "tab\there"]
 
@@ -54,3 +55,26 @@ def test_folder_layout_and_corrupt_files(spark):
     bad = [r for r in got if r.error is not None]
     assert {(r.upload_id, r.username, r.file_name) for r in good} == {(17, "asha k", "june.xlsx")}
     assert len(good) == 3 and len(bad) == 1 and bad[0].upload_id == 18
+
+
+def test_statement_files_become_ledger_rows_or_rejects(spark):
+    folder = tempfile.mkdtemp()
+    header = '<row r="2"><c r="A2" t="s"><v>0</v></c></row>'
+    row = '<row r="4"><c r="A4"><v>43593.75</v></c><c r="C4" t="s"><v>1</v></c><c r="E4"><v>1.2005E3</v></c></row>'
+    build(f"{folder}/good.xlsx", header + row, ["Txn Date", "UPI/DR/1/ACME /BK"])
+    build(f"{folder}/old.xlsx", header + row, ["txn date", "cake"], properties='<workbookPr date1904="1"/>')
+    build(f"{folder}/headless.xlsx", row, ["x", "cake"])
+    build(f"{folder}/empty.xlsx", "", [])
+    content = {name: open(f"{folder}/{name}.xlsx", "rb").read() for name in ("good", "old", "headless", "empty")}
+    files = [(1, content["good"]), (2, content["old"]), (3, content["headless"]), (4, content["empty"]),
+             (5, content["good"][:200]), (6, None), (7, b""), (8, content["good"])]  # 5 is cut off on purpose
+    workbooks = spark.createDataFrame([(i, "asha", "f.xlsx", c) for i, c in files],
+                                      "workbook_id long, username string, file_name string, content binary")
+    rules = spark.createDataFrame([("cake", "Food", 1)], "tag_key string, category string, first_seq long")
+    got = {r.upload_id: r for r in workbook_outcomes(workbooks, rules).collect()}
+    assert {i: r.reason for i, r in got.items()} == {
+        1: None, 2: None, 3: "no_header", 4: "no_header", 5: "unreadable", 6: "unreadable", 7: "unreadable", 8: None}
+    new, old = got[1], got[2]
+    assert (new.row_no, str(new.date), new.account_name, int(new.amount), new.direction, new.tags) == (
+        3, "2019-05-08", "ACME", 1200, "Expense", None)
+    assert (str(old.date), old.account_name, old.tags) == ("2023-05-09", "Unknown", "cake")

@@ -66,5 +66,6 @@ def test_damaged_workbook_becomes_an_error_row():
         file.writestr("xl/workbook.xml", "<workbook>" + "x" * 500)
     damaged = bytearray(buffer.getvalue())
     damaged[45:60] = b"\xff" * 15  # corrupted on purpose
-    rows = pd.concat(_decode_batches(iter([pd.DataFrame({"path": ["a", "b"], "content": [bytes(damaged), b""]})])))
+    rows = pd.concat(_decode_batches(iter([pd.DataFrame(
+        {"upload_id": [1, 2], "username": "asha", "file_name": "f.xlsx", "content": [bytes(damaged), b""]})])))
     assert len(rows) == 2 and rows["error"].notna().all()
