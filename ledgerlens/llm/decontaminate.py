@@ -16,7 +16,6 @@ from ledgerlens.llm.staging import checkpointed
 
 # Words are runs of digits, ASCII letters and non-ASCII characters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_WINDOWS = 2_000_000  # a larger set of windows is joined by a shuffle
 
 
 def words(text: Column) -> Column:
@@ -45,7 +44,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 200_000_000,
+) -> DataFrame:
     """How much of each document stands in benchmark items.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
@@ -53,17 +54,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     ``n_hit`` (words inside an occurrence of a benchmark window), ``items``
     (the sorted ids, as text, of items with occurring windows).  A null text has
     no words.  Rows that share a ``doc_id``, or have none, count as one document
-    whose hits are taken together.
+    whose hits are taken together.  Windows of more than ``broadcast_bytes`` in
+    all aren't sent to every executor but joined by a shuffle.
     """
     windows = checkpointed(benchmark_windows(benchmark, window_words))
     sizes = sorted(row[0] for row in windows.select("size").distinct().collect())  # at most window_words of them
-    # Every document also has a window at -1 that always matches, so that documents without hits stay.
-    always = windows.sparkSession.range(1).select(
-        F.lit(0).cast("long").alias("key"), F.lit(0).alias("size"),
-        F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("items"))
-    known = windows.union(always)
-    if windows.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    held = F.octet_length(F.array_join(F.concat("window", "items"), " ")) + 16 * (F.size("window") + F.size("items")) + 64
+    broadcast = (windows.agg(F.sum(held.cast("long"))).first()[0] or 0) <= broadcast_bytes
     cut = docs.select("doc_id", words(F.col("text")).alias("words"))
     last = F.greatest(F.size("words") - F.lit(min(sizes, default=0)), F.lit(-1)) if sizes else F.lit(-1)
     placed = cut.select("doc_id", "words", F.explode(F.sequence(F.lit(-1), last)).alias("at"))
@@ -74,11 +71,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     else:
         placed = placed.withColumn("size", F.when(F.col("at") < 0, 0).otherwise(F.lit(max(sizes, default=0))))
     keyed = placed.withColumn("key", F.when(F.col("at") < 0, F.lit(0).cast("long")).otherwise(_window_key(F.col("at"), F.col("size"))))
-    same = (F.col("d.key") == F.col("w.key")) & (F.col("d.size") == F.col("w.size")) & (
-        (F.col("at") < 0) | (F.slice("words", F.col("at") + 1, F.col("d.size")) == F.col("window")))
-    hits = keyed.alias("d").join(known.alias("w"), same).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), "items",
-        F.when(F.col("at") >= 0, F.struct("at", (F.col("at") + F.col("d.size")).alias("end"))).alias("span"))
+    n_words = F.size("words").cast("long").alias("n_words")
+    span = F.struct("at", (F.col("at") + F.col("d.size")).alias("end"))
+    if broadcast:
+        # Every document also has a window at -1 that always matches, so that documents without hits stay.
+        always = windows.sparkSession.range(1).select(
+            F.lit(0).cast("long").alias("key"), F.lit(0).alias("size"),
+            F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("items"))
+        same = (F.col("d.key") == F.col("w.key")) & (F.col("d.size") == F.col("w.size")) & (
+            (F.col("at") < 0) | (F.slice("words", F.col("at") + 1, F.col("d.size")) == F.col("window")))
+        hits = keyed.alias("d").join(F.broadcast(windows.union(always)).alias("w"), same).select(
+            "doc_id", n_words, "items", F.when(F.col("at") >= 0, span).alias("span"))
+    else:  # only the words of a window are shuffled, not its document's
+        moved = keyed.where(F.col("at") >= 0).select(
+            "doc_id", "at", "size", n_words, F.slice("words", F.col("at") + 1, F.col("size")).alias("window"))
+        hits = moved.alias("d").join(windows.select("window", "items"), "window").select("doc_id", "n_words", "items", span.alias("span"))
+        hits = hits.unionByName(cut.select("doc_id", n_words), allowMissingColumns=True)
     found = hits.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.collect_set("span").alias("spans"), F.collect_set("items").alias("items"))
     covered = F.aggregate(

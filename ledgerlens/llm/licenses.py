@@ -128,8 +128,7 @@ def license_notices(
     and ``start`` and ``end`` in bytes of the UTF-8 text.  Of overlapping
     matches the one with more matched words stays, at a tie the one that covers
     more of its notice, then the one listed first.  Null and empty texts have
-    none.  A notice that lies across a border between parts of a text of many MB
-    can be missed.
+    none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +136,16 @@ def license_notices(
         for batch in batches:
             column, out = batch.column(1), []
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-            done = np.zeros(len(sizes), np.int64)  # bytes of a long text in the parts before
-            for rows, data, starts in text_parts(column, sizes):
+            parts, done = [], 0  # words and bytes of a long text so far
+            for rows, data, starts in text_parts(column, sizes, ~WORD_BYTE):
                 words, first, end = word_places(data, starts)
+                if len(data) < sizes[rows[0]]:  # it is scanned as a whole once its last part has come
+                    parts.append((words, first + done, end + done))
+                    done += len(data)
+                    if done < sizes[rows[0]]:
+                        continue
+                    words, first, end = map(np.concatenate, zip(*parts))
+                    parts, done = [], 0
                 bounds = np.append(np.searchsorted(first, starts), len(words))
                 hits = np.flatnonzero(np.isin(_runs(words), index.runs))
                 for text in np.unique(np.searchsorted(bounds, hits, side="right") - 1).tolist():
@@ -149,10 +155,8 @@ def license_notices(
                     for notice, coverage, a, b in sorted(matches, key=lambda m: (-m[1] * len(index.words[m[0]]), -m[1], m[0], m[2])):
                         if all(b <= x or a >= y for x, y in taken):
                             taken.append((a, b))
-                            shift = done[rows[text]] - starts[text]
-                            out.append((int(rows[text]), index.names[notice], coverage, int(first[low + a] + shift), int(end[low + b - 1] + shift)))
-                if len(rows) == 1:
-                    done[rows] += len(data)
+                            out.append((int(rows[text]), index.names[notice], coverage,
+                                        int(first[low + a] - starts[text]), int(end[low + b - 1] - starts[text])))
             row, name, coverage, start, stop = zip(*out) if out else ([],) * 5
             yield pa.record_batch([
                 batch.column(0).take(pa.array(row, pa.int64())), pa.array(name, pa.string()), pa.array(coverage, pa.float64()),

@@ -28,6 +28,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 5, 2
 BROADCAST_PARAGRAPHS = 4_000_000  # more candidates are joined by a shuffle
 LINE_BREAK = 10
+PARAGRAPH_BORDER = np.arange(256) == LINE_BREAK
 ASCII_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -84,7 +85,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             column = batch.column(1)
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
             lines = np.zeros(len(sizes), np.int64)  # of a long text, in the parts before
-            for rows, data, starts in text_parts(column, sizes):
+            for rows, data, starts in text_parts(column, sizes, PARAGRAPH_BORDER):
                 lowered = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
                 found = paragraph_sketches(lowered, starts)
                 row = rows[found["text"]]

@@ -28,6 +28,7 @@ BYTE_KIND = np.array([
 WEIGHTS = 1 << 18
 SCALE = 20.0  # frequencies are small; this brings them to the size that the updates suit
 PART_BYTES = 4 << 20  # a longer text is scored in parts, so memory is bounded
+ANY_BYTE = np.ones(256, bool)
 
 
 def text_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,12 +133,15 @@ def score(docs: DataFrame, weights: np.ndarray, to: str = "score") -> DataFrame:
     return rows.mapInArrow(run, kept.select("*", F.lit(0.0).alias(to)).schema)
 
 
-def text_parts(column: pa.Array, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def text_parts(
+    column: pa.Array, sizes: np.ndarray, borders: np.ndarray = ANY_BYTE,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The non-empty texts of a binary column in parts of bounded size.
 
     Yields the row numbers of the texts in a part, their bytes one after
     another, and where each begins.  A text longer than a part comes alone, in
-    several parts.
+    several parts; each but the last ends with a byte that ``borders`` marks and
+    is longer if need be.
     """
     filled = np.flatnonzero(sizes)
     ends = np.cumsum(sizes[filled], dtype=np.int64)
@@ -149,11 +153,24 @@ def text_parts(column: pa.Array, sizes: np.ndarray) -> Iterator[tuple[np.ndarray
         if stop > at + 1 or len(data) <= PART_BYTES:
             yield filled[at:stop], data, np.append(0, ends[at:stop - 1] - done)
         else:
-            for start in range(0, len(data), PART_BYTES):
-                yield filled[at:stop], data[start:start + PART_BYTES], np.zeros(1, np.int64)
+            start = 0
+            while start < len(data):
+                end = _border(data, start + PART_BYTES, borders)
+                yield filled[at:stop], data[start:end], np.zeros(1, np.int64)
+                start = end
         at = stop
 
 
+def _border(data: np.ndarray, at: int, borders: np.ndarray) -> int:
+    """The first place from ``at`` on that comes right after a border, or the end."""
+    while at < len(data):
+        near = borders[data[at - 1:at - 1 + PART_BYTES]]
+        if near.any():
+            return at + int(near.argmax())
+        at += PART_BYTES
+    return len(data)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for testing: the crc32 of its id, as text, leaves 1 when divided by 3."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -85,8 +85,9 @@ def test_contamination_matches_brute_force(spark):
                         of.add(str(item))
         want[k] = (len(words), len(hit), sorted(of))
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    found = decontaminate.contamination(documents(spark, texts), benchmark).collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == want
+    for broadcast_bytes in (200_000_000, 0):  # the second joins by a shuffle
+        found = decontaminate.contamination(documents(spark, texts), benchmark, broadcast_bytes=broadcast_bytes).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == want
     assert decontaminate.contamination(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
@@ -188,3 +189,17 @@ def test_license_notices_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.license, round(r.coverage, 2)) for r in found} == {(6, "Apache-2.0", 1.0)}
     apache = next(r for r in found if r.doc_id == 6)
     assert texts[6].encode()[apache.start:apache.end] == b"LICENSED under the Apache License (Version 2.0"
+
+
+def test_borders_between_parts_of_long_texts_hide_nothing(spark, monkeypatch):
+    notice = "Licensed under the Apache License, Version 2.0"
+    text = f"{sentence(60, 90)}\n{sentence(61, 70)}\n{notice} {sentence(62, 80)}"
+    want = {}
+    for size in (1 << 22, 64, 97):
+        monkeypatch.setattr(quality_model, "PART_BYTES", size)
+        docs = documents(spark, [text, text, "short", notice])
+        found = licenses.license_notices(docs).collect(), passages.repeated_passages(docs).collect()
+        want = want or [sorted(map(tuple, rows)) for rows in found]
+        assert [sorted(map(tuple, rows)) for rows in found] == want
+    assert [row[0] for row in want[0]] == [0, 1, 3]
+    assert [row[:4] for row in want[1]] == [(1, 0, 2, 90 + 70 + 7 + 80)]
