@@ -11,25 +11,23 @@ altogether when whole documents were copied between sites.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import let, spare_name
 from ledgerlens.llm.staging import checkpointed
 
+WHITE_SPACE = " \t\x0b\f\r"
 SKETCH_BITS = 10  # sketches of 1024 registers: a standard error of about 3 %
 NEAR = 1.25  # estimates within this factor of the threshold are counted exactly
 
 
-def _line_key(line: Column) -> Column:
-    """Two independent 64-bit hashes of a line without outer white space; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(F.lit(1), bare).alias("b")))
-
-
 def _keyed_lines(docs: DataFrame) -> DataFrame:
-    keys = F.transform(F.split("text", "\n", -1), _line_key)
-    return docs.select("doc_id", "source", F.posexplode(keys).alias("at", "line")).where(F.col("line").isNotNull())
+    """Every line that isn't blank: ``line`` is a pair of 64-bit hashes of it without outer white space."""
+    lines = docs.select("doc_id", "source", F.posexplode(F.split("text", "\n", -1)).alias("at", "raw"))
+    bare = lines.select("doc_id", "source", "at", F.btrim("raw", F.lit(WHITE_SPACE)).alias("bare")).where(F.col("bare") != "")
+    return bare.select("doc_id", "source", "at", F.struct(
+        F.xxhash64("bare").alias("a"), F.xxhash64(F.lit(1), F.col("bare")).alias("b")).alias("line"))
 
 
 def widespread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
