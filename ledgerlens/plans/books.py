@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import budgets as B
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import statements as S
+from ledgerlens.operators.double_records import pair_payments
 from ledgerlens.operators.entries import validate_entries
 from ledgerlens.operators.tagging import categorize, resolve_tag_rules
 from ledgerlens.plans import common
@@ -71,3 +72,15 @@ def refresh_books(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
         monthly, common.budgets(spark, data_dir), read_table(spark, data_dir, "budget_submissions")), BUDGETS)
     return B.budget_overview(monthly, saved, "lines").select(
         *B.BUDGET_KEY, "lines", "spent", "budget", "remaining", "status")
+
+
+def payments_recorded_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed-in transactions that an uploaded statement holds as well, each with its bank row.
+
+    Uploads that repeat an earlier one are left out.
+    """
+    entries = validate_entries(read_table(spark, data_dir, "manual_entries"), common.resolved_rules(spark, data_dir))
+    cells = common.cells(spark, data_dir)
+    again = S.duplicate_statement_uploads(cells).where(F.col("upload_id") != F.col("first_upload_id"))
+    booked = S.statement_transactions(cells).where(F.col("status") == "accepted").join(again, "upload_id", "left_anti")
+    return pair_payments(entries.where(F.col("status") == "accepted"), booked)
