@@ -19,6 +19,7 @@ from ledgerlens.llm.staging import checkpointed
 
 WHITE_SPACE = " \t\x0b\f\r"
 SKETCH_BITS = 10  # sketches of 1024 registers: a standard error of about 3 %
+DEALS = 16  # tasks that share the rows of one line when its sites are counted exactly
 NEAR = 1.25  # estimates within this factor of the threshold are counted exactly
 
 
@@ -45,8 +46,11 @@ def widespread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     spread = checkpointed(spread)
     clear = spread.where(F.col("sites") > min_sites * NEAR).select("line", "keeper")
     near = spread.where(F.col("sites") <= min_sites * NEAR).select("line", "keeper")
+    # A line can stand on a third of all pages of a few sites, so its rows are dealt to several tasks.
+    dealt = lines.withColumn("deal", F.pmod(F.xxhash64("doc_id"), F.lit(DEALS)))
+    near = near.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))))
     exact = (
-        lines.join(near, "line").select("line", "keeper", "source").distinct()
+        dealt.join(near, ["line", "deal"]).select("line", "keeper", "source").distinct()
         .groupBy("line", "keeper").agg(F.count("source").alias("sites"))
         .where(F.col("sites") >= min_sites).select("line", "keeper")
     )
