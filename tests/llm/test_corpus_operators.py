@@ -165,6 +165,21 @@ def test_repeated_passages_name_both_documents(spark):
     assert passages.repeated_passages(documents(spark, ODD)).count() == 0
 
 
+def test_passages_copied_word_for_word_are_found_across_lines(spark, monkeypatch):
+    words = sentence(70, 120).split()
+    texts = [
+        f"{sentence(71, 90)} {' '.join(words)} {sentence(72, 80)}",
+        f"{sentence(73, 200)} {' '.join(words[:50])} {sentence(74, 9)}",  # the shortest passage, inside a longer line
+        "\n".join([sentence(75, 40), *(" ".join(words[k:k + 17]) for k in range(0, 120, 17)), sentence(76, 40)]),
+        f"{sentence(77, 60)} {' '.join(words[:49])} {sentence(78, 60)}",
+    ]
+    for size in (1 << 22, 64, 97):
+        monkeypatch.setattr(quality_model, "PART_BYTES", size)
+        found = passages.repeated_passages(documents(spark, texts)).collect()
+        assert {(r.doc_id, r.first_line, r.last_line, r.n_words, r.first_word, tuple(r.kept_doc_ids)) for r in found} == {
+            (1, 0, 0, 50, 200, (0,)), (2, 1, 8, 120, 40, (0,))}
+
+
 def test_widespread_lines_go_but_one_copy_stays(spark):
     texts = [f"Shared by all \nown {k}\n\nShared by all" if k < 6 else f"own {k}\nfew" for k in range(9)] + ODD
     found = {r.doc_id: r for r in site_lines.remove_boilerplate(documents(spark, texts), min_sites=5).collect()}
