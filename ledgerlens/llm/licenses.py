@@ -1,13 +1,15 @@
 """Licence notices in documents, and how much of each is there.
 
-Runs of three words of every notice are hashed; of each few neighbouring hashes
-the smallest goes into an inverted index.  All three-word runs of a document are
-looked up there.  Around each hit the notice is aligned with the document inside
-a narrow band, which allows for changed, missing and added words.
+Runs of up to three words of every notice go into an inverted index.  They are
+so short that a notice with as many changed or missing words as the wanted
+coverage allows still has one.  All runs of a document are looked up there.
+Where enough of them agree on a place, the notice is aligned with the document
+inside a narrow band, which allows for changed, missing and added words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +38,7 @@ NOTICES = (
     ("proprietary", "All rights reserved"),
 )
 RUN_WORDS = 3
-WINDOW = 3  # of this many neighbouring runs of a notice one is indexed
-BAND = 3  # words that may be added or missing before the alignment leaves the band
+BAND = 3  # words that may be added or missing before the alignment leaves the band, more in texts of over 60 words
 
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -53,62 +54,88 @@ def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return piece_hashes(lowered, at)[kept], at[kept], np.append(at[1:], len(data))[kept]
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    size = max(len(words) - RUN_WORDS + 1, 0)
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    size = max(len(words) - length + 1, 0)
     out = np.zeros(size, np.uint64)
-    for k in range(RUN_WORDS):
+    for k in range(length):
         out = mixed(out + words[k:k + size])
     return out
 
 
+def _words(text: str) -> np.ndarray:
+    return word_places(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))[0]
+
+
 class NoticeIndex:
-    """Winnowed word runs of ``notices`` (name, text), and their words for alignment."""
+    """Word runs of ``notices`` (name, text), and their words for alignment.
+
+    With ``lost`` words changed or missing, the others of a notice form at most
+    ``lost + 1`` pieces; runs are no longer than the longest piece must be.
+    """
 
-    def __init__(self, notices: tuple[tuple[str, str], ...]):
+    def __init__(self, notices: tuple[tuple[str, str], ...], min_coverage: float):
         self.names = [name for name, _ in notices]
-        self.words = [word_places(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))[0] for _, text in notices]
-        chosen = set()
+        self.words = [_words(text) for _, text in notices]
+        self.min_coverage = min_coverage
+        self.bands, self.least = [], []  # of each notice: its band, and how many runs a match has at least
+        postings: dict[int, list[tuple[int, int, int]]] = {}
         for notice, words in enumerate(self.words):
-            runs = _runs(words)
-            for start in range(max(len(runs) - WINDOW + 1, 1)):
-                place = start + int(np.argmin(runs[start:start + WINDOW]))
-                chosen.add((int(runs[place]), notice, place))
-        self.postings = sorted(chosen)
-        self.runs = np.array([run for run, _, _ in self.postings], np.uint64)
+            lost = int(len(words) * (1 - min_coverage) + 1e-9)
+            length = max(min(RUN_WORDS, -(-(len(words) - lost) // (lost + 1))), 1)
+            band = max(BAND, len(words) // 20)
+            runs = _runs(words, length)
+            self.bands.append(band)
+            self.least.append(max(len(runs) - length * lost - (length - 1) * 2 * band, 1))
+            postings.setdefault(length, []).extend((run, notice, place) for place, run in enumerate(runs.tolist()))
+        self.postings = {length: sorted(found) for length, found in postings.items()}
+        self.runs = {length: np.array([run for run, _, _ in found], np.uint64) for length, found in self.postings.items()}
+
+    def hits(self, words: np.ndarray) -> dict[int, np.ndarray]:
+        """Where indexed runs begin in ``words``, by their length."""
+        return {length: np.flatnonzero(np.isin(_runs(words, length), known)) for length, known in self.runs.items()}
 
     def scan(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
         """Matches in a document's ``words``: notice, coverage, first word and word after the last."""
-        runs = _runs(words)
-        starts = {}
-        for at in np.flatnonzero(np.isin(runs, self.runs)).tolist():
-            low, high = (int(np.searchsorted(self.runs, runs[at], side)) for side in ("left", "right"))
-            for _, notice, place in self.postings[low:high]:
-                starts.setdefault(notice, set()).add(at - place)
+        starts: dict[int, Counter] = {}
+        for length, places in self.hits(words).items():
+            runs, known = _runs(words, length)[places], self.runs[length]
+            bounds = (np.searchsorted(known, runs, side).tolist() for side in ("left", "right"))
+            for at, low, high in zip(places.tolist(), *bounds):
+                for _, notice, place in self.postings[length][low:high]:
+                    starts.setdefault(notice, Counter())[at - place] += 1
         found = []
-        for notice, places in starts.items():
-            last = None
-            for start in sorted(places):
-                if last is None or start - last > BAND:
-                    found.append((notice, *align(self.words[notice], words, start)))
-                    last = start
+        for notice, votes in starts.items():
+            band, least = self.bands[notice], self.least[notice]
+            if votes.total() < least:
+                continue
+            at = np.array(sorted(votes))
+            total = np.append(0, np.cumsum([votes[start] for start in at.tolist()]))
+            near = total[np.searchsorted(at, at + 2 * band, "right")] - total[np.searchsorted(at, at - 2 * band)]
+            done: set[int] = set()
+            for start in sorted(at[near >= least].tolist(), key=lambda start: (-votes[start], start)):
+                if done.isdisjoint(range(start - band, start + band + 1)):
+                    done.add(start)
+                    coverage, first, end = align(self.words[notice], words, start, band)
+                    if coverage >= self.min_coverage:
+                        found.append((notice, coverage, first, end))
         return found
 
 
-def align(notice: np.ndarray, words: np.ndarray, start: int) -> tuple[float, int, int]:
-    """Align ``notice`` with ``words`` from ``start`` on, at most ``BAND`` words off.
+def align(notice: np.ndarray, words: np.ndarray, start: int, band: int = BAND) -> tuple[float, int, int]:
+    """Align ``notice`` with ``words`` from ``start`` on, at most ``band`` words off.
 
     Returns the share of the notice's words that match in order, and where the
     match begins and ends.
     """
-    best = {shift: (0, -1, -1) for shift in range(-BAND, BAND + 1)}  # matches, first, end
+    best = {shift: (0, -1, -1) for shift in range(-band, band + 1)}  # matches, first, end
     for place, word in enumerate(notice.tolist()):
         row = {}
-        for shift in range(-BAND, BAND + 1):
+        for shift in range(-band, band + 1):
             at = start + place + shift
             options = [best[shift]]  # word changed
-            if shift < BAND:
+            if shift < band:
                 options.append(best[shift + 1])  # missing in the document
-            if shift > -BAND:
+            if shift > -band:
                 options.append(row[shift - 1])  # added in the document
             if 0 <= at < len(words) and int(words[at]) == word:
                 matches, first, _ = best[shift]
@@ -132,7 +159,7 @@ def license_notices(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices)
+        index = NoticeIndex(notices, min_coverage)
         for batch in batches:
             column, out = batch.column(1), []
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -147,12 +174,11 @@ def license_notices(
                     words, first, end = map(np.concatenate, zip(*parts))
                     parts, done = [], 0
                 bounds = np.append(np.searchsorted(first, starts), len(words))
-                hits = np.flatnonzero(np.isin(_runs(words), index.runs))
+                hits = np.concatenate(list(index.hits(words).values()))
                 for text in np.unique(np.searchsorted(bounds, hits, side="right") - 1).tolist():
                     low, high = bounds[text], bounds[text + 1]
                     taken: list[tuple[int, int]] = []
-                    matches = [m for m in index.scan(words[low:high]) if m[1] >= min_coverage]
-                    for notice, coverage, a, b in sorted(matches, key=lambda m: (-m[1] * len(index.words[m[0]]), -m[1], m[0], m[2])):
+                    for notice, coverage, a, b in sorted(index.scan(words[low:high]), key=lambda m: (-m[1] * len(index.words[m[0]]), -m[1], m[0], m[2])):
                         if all(b <= x or a >= y for x, y in taken):
                             taken.append((a, b))
                             out.append((int(rows[text]), index.names[notice], coverage,

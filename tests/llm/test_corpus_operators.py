@@ -206,6 +206,20 @@ def test_license_notices_are_found_with_small_changes(spark):
     assert texts[6].encode()[apache.start:apache.end] == b"LICENSED under the Apache License (Version 2.0"
 
 
+def test_every_change_that_the_coverage_allows_is_found():
+    index = licenses.NoticeIndex(licenses.NOTICES, 0.8)
+    assert index.scan(licenses._words("Released under MIT License")) == [(next(
+        k for k, (_, text) in enumerate(licenses.NOTICES) if text == "Released under the MIT License"), 0.8, 0, 4)]
+    other = licenses._words("other")
+    for notice, words in enumerate(index.words):
+        lost = int(len(words) * 0.2 + 1e-9)
+        if lost:
+            for first in range(len(words) // lost):
+                changed = words.copy()
+                changed[first::len(words) // lost][:lost] = other
+                assert notice in {match[0] for match in index.scan(changed)}, (index.names[notice], first)
+
+
 def test_borders_between_parts_of_long_texts_hide_nothing(spark, monkeypatch):
     notice = "Licensed under the Apache License, Version 2.0"
     text = f"{sentence(60, 90)}\n{sentence(61, 70)}\n{notice} {sentence(62, 80)}"
