@@ -1,4 +1,4 @@
-"""Licence notices in documents, and how much of each is there.
+"""Licence notices and texts in documents, and how much of each is there.
 
 Runs of up to three words of every notice go into an inverted index.  They are
 so short that a notice with as many changed or missing words as the wanted
@@ -21,22 +21,103 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.hashing import mixed, piece_hashes
 from ledgerlens.llm.quality_model import text_parts
 
-# Short notices by which projects state their licence, with SPDX identifiers.
+_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+to do so"""
+_MIT_CONDITION = """, subject to the following conditions: The above copyright notice and this permission notice shall be included in
+all copies or substantial portions of the Software. """
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+_ISC_WARRANTY = """. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution. """
+_BSD_ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization. """
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission. """
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for
+any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including
+commercial applications, and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this
+software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product,
+an acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source versions must be plainly
+marked as such, and must not be misrepresented as being the original software. 3. This notice may not be removed or altered from any
+source distribution."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public at large and
+to the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law. """
+_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed
+to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+either express or implied. See the License for the specific language governing permissions and limitations under the License."""
+_GNU = (
+    ("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", ("2",)),
+    ("AGPL", "Affero General", ("3",)),
+)
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    out = []
+    for short, kind, versions in _GNU:
+        terms, by = f"under the terms of the GNU {kind} Public License", "as published by the Free Software Foundation"
+        out.append((short, f"{terms} {by}"))  # the version isn't said, or said elsewhere
+        for version in versions:
+            name = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            out += [
+                (name, f"This work is licensed under the GNU {kind} Public License, version {version}"),
+                (name, f"{terms} version {version} {by}"),
+                (name, f"{terms} {by}, version {version} of the License"),
+                (f"{name}-or-later", f"{terms} {by}; either version {version} of the License, or (at your option) any later version"),
+            ]
+    return out
+
+
+# Notices by which projects state their licence, and whole licence texts, with SPDX identifiers.
+# GPL, LGPL, AGPL and BSD without a number stand for notices that fit several versions.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", _APACHE),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("MIT", _MIT + _MIT_CONDITION + _WARRANTY),
+    ("MIT-0", f"{_MIT}. {_WARRANTY}"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", _BSD + _BSD_WARRANTY),
+    ("BSD-3-Clause", f"{_BSD}3. {_BSD_NAMES}{_BSD_WARRANTY}"),
+    ("BSD-4-Clause", f"{_BSD}{_BSD_ADVERTISING}4. {_BSD_NAMES}{_BSD_WARRANTY}"),
+    ("ISC", _ISC + _ISC_CONDITION + _ISC_WARRANTY),
+    ("0BSD", _ISC + _ISC_WARRANTY),
+    ("Zlib", _ZLIB),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", _UNLICENSE + _WARRANTY),
+    *_gnu_notices(),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0", "2.5", "2.0")),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work"),
     ("proprietary", "All rights reserved"),
 )
+# Short notices of related licences differ in these words only, so a match must have the same of them.
+TELLING = "affero lesser library sa nc nd 1 2 3 4 5 later"
+SHORT_NOTICE = 40  # words; longer texts also have such words elsewhere, as in numbered lists
 RUN_WORDS = 3
 BAND = 3  # words that may be added or missing before the alignment leaves the band, more in texts of over 60 words
 
@@ -77,6 +158,7 @@ class NoticeIndex:
         self.names = [name for name, _ in notices]
         self.words = [_words(text) for _, text in notices]
         self.min_coverage = min_coverage
+        self.telling = frozenset(_words(TELLING).tolist())
         self.bands, self.least = [], []  # of each notice: its band, and how many runs a match has at least
         postings: dict[int, list[tuple[int, int, int]]] = {}
         for notice, words in enumerate(self.words):
@@ -116,10 +198,14 @@ class NoticeIndex:
                 if done.isdisjoint(range(start - band, start + band + 1)):
                     done.add(start)
                     coverage, first, end = align(self.words[notice], words, start, band)
-                    if coverage >= self.min_coverage:
+                    if coverage >= self.min_coverage and self._same_kind(notice, words[first:end]):
                         found.append((notice, coverage, first, end))
         return found
 
+    def _same_kind(self, notice: int, matched: np.ndarray) -> bool:
+        own = self.words[notice]
+        return len(own) > SHORT_NOTICE or self.telling.intersection(own.tolist()) == self.telling.intersection(matched.tolist())
+
 
 def align(notice: np.ndarray, words: np.ndarray, start: int, band: int = BAND) -> tuple[float, int, int]:
     """Align ``notice`` with ``words`` from ``start`` on, at most ``band`` words off.

@@ -206,6 +206,20 @@ def test_license_notices_are_found_with_small_changes(spark):
     assert texts[6].encode()[apache.start:apache.end] == b"LICENSED under the Apache License (Version 2.0"
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = dict(text[::-1] for text in licenses.NOTICES)
+    header = "under the terms of the GNU General Public License as published by the Free Software Foundation"
+    cases = [
+        *((f"{sentence(80, 20)} {text} {sentence(81, 20)}", name) for text, name in texts.items()),
+        (f"You can redistribute it {header}; either version 2 of the License, or (at your option) any later version.", "GPL-2.0-or-later"),
+        (f"You can redistribute it {header}.", "GPL"),
+        ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 1", None),
+    ]
+    found = licenses.license_notices(documents(spark, [text for text, _ in cases])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (_, name) in enumerate(cases) if name]
+
+
 def test_every_change_that_the_coverage_allows_is_found():
     index = licenses.NoticeIndex(licenses.NOTICES, 0.8)
     assert index.scan(licenses._words("Released under MIT License")) == [(next(
@@ -213,7 +227,7 @@ def test_every_change_that_the_coverage_allows_is_found():
     other = licenses._words("other")
     for notice, words in enumerate(index.words):
         lost = int(len(words) * 0.2 + 1e-9)
-        if lost:
+        if lost and not index.telling.intersection(words.tolist()):
             for first in range(len(words) // lost):
                 changed = words.copy()
                 changed[first::len(words) // lost][:lost] = other
