@@ -11,11 +11,14 @@ Each module holds one operator on DataFrames of documents (or conversations):
 * ``language``        -- language identification by code length;
 * ``conversations``   -- maximal logged conversations, rendered for chat training;
 * ``licenses``        -- licence notices and how much of each is present;
-* ``site_lines``      -- boilerplate lines that many sites share.
+* ``site_lines``      -- boilerplate lines that many sites share;
+* ``whitening``       -- embeddings on their leading principal components;
+* ``pieces``          -- SentencePiece encoding and decoding;
+* ``divergence``      -- how far the sources of a language differ in their words.
 
 ``queries`` applies them to a folder of tables.  Python code that runs on
-executors is shipped by value, so a cluster needs numpy, pyarrow, regex and
-xxhash but not this package.
+executors is shipped by value, so a cluster needs numpy, pyarrow, regex,
+sentencepiece and xxhash but not this package.
 """
 
 import sys

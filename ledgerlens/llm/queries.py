@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    byte_bpe, conversations, decontaminate, language, licenses, passages, quality_model, quality_rules, simhash, site_lines,
+    byte_bpe, conversations, decontaminate, divergence, language, licenses, passages, pieces, quality_model, quality_rules,
+    simhash, site_lines, whitening,
 )
+from ledgerlens.llm.columns import spare_name
 from ledgerlens.sources.tables import table_path
 
 
@@ -93,3 +95,51 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, with coverage and place."""
     return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(rows: DataFrame, vector: str, key: str, components: int = 8) -> DataFrame:
+    """Whiten the vectors of column ``vector``; return one row per ``key`` and component.
+
+    Entries are first made whole numbers.  With each value come the number of
+    fitted vectors ``n``, the row's ``deviation`` from their mean, the
+    component's share ``explained`` of all variance, and ``identity_error``,
+    how far the whitened values are from having unit covariance.
+    """
+    whole = spare_name(rows, "whole")
+    vectors = whitening.usable(rows, vector).select(key, whitening.whole_entries(vector).alias(whole))
+    fitted = whitening.fit(vectors, whole, components)
+    projected = whitening.project(vectors, whole, fitted)
+    error = whitening.identity_error(projected, len(fitted.eigenvalues))
+    shares = F.array(*[F.lit(float(value / fitted.total_variance)) for value in fitted.eigenvalues]).cast("array<double>")
+    return projected.select(key, "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        key, (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, with unit variance."""
+    return whitened_vectors(_table(spark, data_dir, "embeddings"), "embedding", "vec_id")
+
+
+def piece_digests(docs: DataFrame, model: str) -> DataFrame:
+    """Encode and decode every text with a SentencePiece model; return counts and digests of both.
+
+    ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit numbers)
+    and ``decoded_sha256`` (of the decoded text in UTF-8) per ``doc_id``.
+    """
+    encoded = pieces.encode(docs.select("doc_id", "text"), model).drop("text")
+    decoded = pieces.decode(encoded, model)
+    return decoded.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(pieces.packed("piece_ids"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def split_into_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece token count and round-trip digests of every document."""
+    return piece_digests(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
