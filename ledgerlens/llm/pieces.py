@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -31,12 +31,12 @@ from ledgerlens.llm.workers import worker_state
 SPACE = "▁"
 PLACES = 64  # longest word that is remembered, in characters
 REMEMBERED = 1_000_000  # words a worker process remembers, about 50 MB
-BATCH_CHARS = 1 << 20  # text encoded together
+BATCH_CHARS = 1 << 19  # text encoded together
 NO_PAIR = np.iinfo(np.int32).max
 
 
 class PieceEncoder:
-    """Encodes and decodes texts as the BPE model ``model`` does, without sampling."""
+    """Encodes texts as the BPE model ``model`` does, without sampling."""
 
     def __init__(self, model: SentencePieceProcessor):
         probe = "ﬁ Ａ  b "
@@ -50,12 +50,7 @@ class PieceEncoder:
             if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k))
         }
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        self.surfaces = [text.replace(SPACE, " ").encode() for text in texts]
-        for k in self.ends:
-            self.surfaces[k] = b""
-        for byte, k in enumerate(self.byte_ids.tolist()):
-            self.surfaces[k] = bytes([byte])
-        self.spaced = np.array([text.startswith(SPACE) for text in texts])
+        self.count = count
 
         # Characters that are no piece of their own get symbols behind the pieces.
         characters = sorted({c for text in plain for c in text})
@@ -183,11 +178,10 @@ class PieceEncoder:
         inside = np.repeat(starts[todo] - (np.cumsum(sizes[todo]) - sizes[todo]), sizes[todo]) + np.arange(sizes[todo].sum())
         ids, counts = self.merge(kinds[inside], np.cumsum(sizes[todo]) - sizes[todo], points[inside])
         at = len(self.known_ids) + np.cumsum(counts) - counts
-        known = np.concatenate((self.known, hashes[new]))
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.known_at = np.concatenate((self.known_at, at[:len(new)]))[order]
-        self.known_size = np.concatenate((self.known_size, counts[:len(new)]))[order]
+        between = np.searchsorted(self.known, hashes[new])  # new hashes are in order too
+        self.known = np.insert(self.known, between, hashes[new])
+        self.known_at = np.insert(self.known_at, between, at[:len(new)])
+        self.known_size = np.insert(self.known_size, between, counts[:len(new)])
         pool = np.concatenate((self.known_ids, ids))
         self.known_ids = pool[:len(self.known_ids) + int(counts[:len(new)].sum())]
         if len(self.known):
@@ -271,7 +265,7 @@ class PieceEncoder:
 
     def _ids(self, symbols: np.ndarray, words: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of merged symbols; a character that is no piece is spelled in bytes."""
-        odd = np.flatnonzero((symbols < 0) | (symbols >= len(self.surfaces)))
+        odd = np.flatnonzero((symbols < 0) | (symbols >= self.count))
         if len(odd):
             spelled = [(self.loose.get(s) or chr(-1 - s)).encode() for s in symbols[odd].tolist()]
             size = np.ones(len(symbols), np.int64)
@@ -282,6 +276,21 @@ class PieceEncoder:
             symbols[at] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return symbols.astype(np.int32), np.bincount(words, minlength=count)
 
+
+class PieceDecoder:
+    """Texts that the ids of ``model`` stand for."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        texts = [model.id_to_piece(k) for k in range(model.get_piece_size())]
+        self.ends = model.bos_id(), model.eos_id()
+        self.spaced = np.array([text.startswith(SPACE) for text in texts])
+        self.surfaces = [text.replace(SPACE, " ").encode() for text in texts]
+        for k in self.ends:
+            self.surfaces[k] = b""
+        for byte in range(256):
+            self.surfaces[model.piece_to_id(f"<0x{byte:02X}>")] = bytes([byte])
+        codecs.register_error("one sign a byte", _sign_a_byte)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; a byte that belongs to no character becomes U+FFFD."""
         end = np.isin(ids, self.ends)
@@ -297,16 +306,14 @@ def _sign_a_byte(error: UnicodeError) -> tuple[str, int]:
     return "�" * (error.end - error.start), error.end
 
 
-def _encoder(model: str) -> PieceEncoder:
-    def build() -> PieceEncoder:
-        return PieceEncoder(SentencePieceProcessor(model_file=SparkFiles.get(os.path.basename(model))))
+def _load(model: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=SparkFiles.get(os.path.basename(model)))
 
-    codecs.register_error("one sign a byte", _sign_a_byte)
-    return worker_state(f"pieces {model}", build)
 
+def encode(docs: DataFrame, model: str, text: str = "text", to: str = "piece_ids", packed: bool = False) -> DataFrame:
+    """Add the ids of column ``text`` as column ``to``, with begin and end ids.
 
-def encode(docs: DataFrame, model: str, text: str = "text", to: str = "piece_ids") -> DataFrame:
-    """Add the ids of column ``text`` as column ``to`` (array<int>), with begin and end ids.
+    They are an array<int>, or if ``packed`` binary, four bytes each, the lowest first.
 
     ``model`` is the path of a SentencePiece BPE model, which Spark sends to
     every executor.  A null text counts as an empty one, which has only the
@@ -317,7 +324,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", to: str = "piece_ids
     kept = docs.drop(to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = worker_state(f"piece encoder {model}", lambda: PieceEncoder(_load(model)))
         for batch in batches:
             column, start = batch.column(batch.num_columns - 1), 0
             while start < batch.num_rows:
@@ -327,38 +334,36 @@ def encode(docs: DataFrame, model: str, text: str = "text", to: str = "piece_ids
                     held += len(texts[-1])
                 ids, sizes = encoder.encode_all(texts)
                 offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-                rows = batch.slice(start, len(texts)).columns[:-1]
-                yield pa.record_batch([*rows, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], names)
+                if packed:
+                    held_ids = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.astype("<i4"))]
+                    lists = pa.Array.from_buffers(pa.binary(), len(texts), held_ids)
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+                yield pa.record_batch([*batch.slice(start, len(texts)).columns[:-1], lists], names)
                 start += len(texts)
 
     names = [*kept.columns, to]
     rows = docs.select(*[F.col(f"`{name}`") for name in kept.columns], F.col(text).cast("binary").alias(spare_name(docs, "bytes")))
-    return rows.mapInArrow(run, kept.select("*", F.lit(None).cast("array<int>").alias(to)).schema)
+    return rows.mapInArrow(run, kept.select("*", F.lit(None).cast("binary" if packed else "array<int>").alias(to)).schema)
 
 
 def decode(rows: DataFrame, model: str, ids: str = "piece_ids", to: str = "decoded") -> DataFrame:
     """Add the text that the ids in column ``ids`` stand for as column ``to``.
 
-    A null list gives null, an empty one ''; an unknown id is an error.
+    ``ids`` is an array or packed.  Null gives null, no ids give ''; an unknown
+    id is an error.
     """
     rows.sparkSession.sparkContext.addFile(model)
     kept = rows.drop(to)
     names = kept.columns
+    packed = kept.schema[ids].dataType.typeName() == "binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        decoder = worker_state(f"piece decoder {model}", lambda: PieceDecoder(_load(model)))
         for batch in batches:
-            found = [encoder.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column(names.index(ids))]
+            column = batch.column(names.index(ids))
+            lists = (np.frombuffer(x.as_buffer(), "<i4") if packed else x.values.to_numpy() for x in column if x.is_valid)
+            found = [decoder.decode(next(lists)) if valid else None for valid in column.is_valid().to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(found, pa.string())], [*names, to])
 
     return kept.mapInArrow(run, kept.select("*", F.lit(None).cast("string").alias(to)).schema)
-
-
-def packed(ids: Column | str) -> Column:
-    """Ids as bytes, four for each, the lowest first."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return pa.array([x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else None for x in lists], pa.binary())
-
-    return pack(ids)

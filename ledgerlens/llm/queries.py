@@ -127,11 +127,11 @@ def piece_digests(docs: DataFrame, model: str) -> DataFrame:
     ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit numbers)
     and ``decoded_sha256`` (of the decoded text in UTF-8) per ``doc_id``.
     """
-    encoded = pieces.encode(docs.select("doc_id", "text"), model).drop("text")
+    encoded = pieces.encode(docs.select("doc_id", "text"), model, packed=True).drop("text")
     decoded = pieces.decode(encoded, model)
     return decoded.select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
-        F.sha2(pieces.packed("piece_ids"), 256).alias("ids_sha256"),
+        "doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("piece_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import hashlib
 import os
 import random
@@ -27,7 +26,6 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder(library):
-    codecs.register_error("one sign a byte", pieces._sign_a_byte)
     return pieces.PieceEncoder(library)
 
 
@@ -45,12 +43,13 @@ def test_ids_equal_the_library(library, encoder, monkeypatch):
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
-def test_decoding_equals_the_library_for_any_ids(library, encoder):
+def test_decoding_equals_the_library_for_any_ids(library):
+    decoder = pieces.PieceDecoder(library)
     pick = random.Random(2)
     some = [1, 2, 3, 12, 198, 172, 229, 133, 175, 35, 28705, 259, 264, 300]
     for _ in range(2000):
         ids = pick.choices(some, k=pick.randrange(8))
-        assert encoder.decode(np.array(ids, int)) == library.decode(ids)
+        assert decoder.decode(np.array(ids, int)) == library.decode(ids)
 
 
 def test_digests_of_a_table(spark, library):
@@ -64,3 +63,5 @@ def test_digests_of_a_table(spark, library):
         assert found[k].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert found[k].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
     assert piece_digests(docs.limit(0), MODEL).count() == 0
+    listed = pieces.decode(pieces.encode(docs, MODEL), MODEL).collect()
+    assert all(r.decoded == library.decode(r.piece_ids) and r.piece_ids[0] == 1 for r in listed)
