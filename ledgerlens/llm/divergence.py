@@ -187,9 +187,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     markers = sources.join(langs, "lang").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
     parts = kept.where(F.col("term").isNotNull()).join(langs.select("lang", "buckets"), "lang").select(
         "lang", F.pmod(F.xxhash64("term"), "buckets").cast("int").alias("bucket"), "source", "term", "n")
+    # Dealt anew, or the join by language would leave all buckets of one in the same task.
     compared = parts.unionByName(
         markers.select("lang", "bucket", "source", "total", "lang_total", "lang_terms"), allowMissingColumns=True,
-    ).groupBy("lang", "bucket").applyInArrow(
+    ).repartition("lang", "bucket").groupBy("lang", "bucket").applyInArrow(
         lambda bucket: _compare(bucket, top_terms), "lang string, source string, part string, item string, value long")
     compared = checkpointed(compared)
 
