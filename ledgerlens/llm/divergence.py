@@ -27,6 +27,7 @@ from ledgerlens.llm.staging import checkpointed
 TERM = re.compile(rb"[a-z\x80-\xff]+")  # in UTF-8 with A-Z in lower case
 PART_BYTES = 1 << 22  # a very long text is cut between terms, to bound memory
 HELD_TERMS = 500_000  # terms a task counts before it sends them on
+BROADCAST_LANGS = 100_000  # languages, of a few numbers each, that are sent to every executor
 CELLS = 1 << 18  # counts, sources times terms, in one bucket
 MISSING = -1  # leaf of a place without a term
 
@@ -184,8 +185,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     langs = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count(F.lit(1)).alias("sources")).join(
         kept.groupBy("lang").agg(F.countDistinct("term").alias("lang_terms")), "lang")
     langs = langs.withColumn("buckets", F.greatest(F.ceil(F.col("lang_terms") * F.col("sources") / CELLS), F.lit(1)).cast("int"))
+    langs = checkpointed(langs)
+    if langs.count() <= BROADCAST_LANGS:  # or the join deals terms by language, and one language may hold most of them
+        langs = F.broadcast(langs)
     markers = sources.join(langs, "lang").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
-    parts = kept.where(F.col("term").isNotNull()).join(langs.select("lang", "buckets"), "lang").select(
+    parts = kept.where(F.col("term").isNotNull()).join(langs, "lang").select(
         "lang", F.pmod(F.xxhash64("term"), "buckets").cast("int").alias("bucket"), "source", "term", "n")
     # Dealt anew, or the join by language would leave all buckets of one in the same task.
     compared = parts.unionByName(
