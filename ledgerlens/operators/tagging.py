@@ -8,7 +8,7 @@ its category, so a line with n tags counts n times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import normalize_tag, strip_whitespace
@@ -100,13 +100,44 @@ def spend_only(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("category") != F.lit(INCOME))
 
 
-def keyword_array(resolved: DataFrame) -> DataFrame:
-    """A one-row frame holding all non-empty keys ordered by first position."""
-    return resolved.where(F.col("tag_key") != F.lit("")).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("first_seq", "tag_key"))),
-            lambda s: s["tag_key"],
-        ).alias("keys")
+RUN_BYTES = 3  # length of the character runs that keywords are looked up by
+SLOTS_A_KEY = 4
+
+
+def _runs_at(text: Column, at: Column) -> Column:
+    """The run of bytes that begins at ``at`` in ``text`` (binary)."""
+    return F.substring(text, at, F.lit(RUN_BYTES))
+
+
+def _run_places(text: Column | str) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(text) - RUN_BYTES + 1, F.lit(1)))
+
+
+def keyword_index(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All non-empty keys, dealt over slots by a short run of their characters.
+
+    Of its runs a key takes the one that the fewest keys share, and the run's
+    hash gives the slot.  The last slot holds keys shorter than a run.  Returns
+    two one-row frames: the ``keys`` in order of their slots, and how many keys
+    come before each slot (``before``).
+    """
+    text = F.col("tag_key").cast("binary")
+    keys = resolved.where(F.col("tag_key") != F.lit(""))
+    runs = keys.select("first_seq", "tag_key", F.explode(
+        F.transform(_run_places("tag_key"), lambda at: _runs_at(text, at))).alias("run"))
+    shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("keys"))
+    chosen = runs.join(shared, "run").groupBy("first_seq", "tag_key").agg(F.min_by("run", F.struct("keys", "run")).alias("run"))
+    slots = keys.agg((F.count(F.lit(1)) * SLOTS_A_KEY + 1).cast("int").alias("slots"))
+    dealt = chosen.withColumn("slots", slots.scalar()).select(
+        F.when(F.octet_length("run") < RUN_BYTES, F.col("slots"))
+        .otherwise(F.pmod(F.xxhash64("run"), "slots").cast("int")).alias("slot"), "first_seq", "tag_key")
+    sizes = slots.select(F.explode(F.sequence(F.lit(0), F.col("slots") + 1)).alias("slot")).join(
+        dealt.groupBy("slot").count(), "slot", "left")
+    before = F.coalesce(F.sum("count").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = sizes.select(F.struct("slot", before.cast("int").alias("before")).alias("s"))
+    return (
+        dealt.agg(F.array_sort(F.collect_list(F.struct("slot", "first_seq", "tag_key"))).alias("keys")),
+        counted.agg(F.transform(F.array_sort(F.collect_list("s")), lambda s: s["before"]).alias("before")),
     )
 
 
@@ -114,17 +145,31 @@ def keyword_tags(df: DataFrame, text_col: str, resolved: DataFrame, out_col: str
     """Attach every dictionary key found anywhere in the lower-cased text,
     in dictionary order, joined with ', ' (null when none).
 
-    The key list is a scalar subquery: computed once, bounded by the
-    dictionary's size, and attached to each row without a join or shuffle.
-    The text is handed to the search as a lambda's argument, so it is
-    lower-cased once a row and not once a key.
+    Only keys that share a run of characters with the text are searched for in
+    it, so the work hardly grows with the dictionary.  The index of keys comes
+    as scalar subqueries: computed once, bounded by the dictionary's size, and
+    attached to each row without a join or shuffle.  The text is handed to the
+    search as a lambda's argument, so it is lower-cased once a row.
     """
-    with_keys = df.withColumn("_keys", keyword_array(resolved).scalar())
-    texts = F.array(F.lower(F.col(text_col)))
-    found = F.get(F.transform(texts, lambda text: F.filter("_keys", lambda k: text.contains(k))), F.lit(0))
-    return with_keys.withColumn(
-        out_col, F.nullif(F.array_join(found, ", "), F.lit(""))
-    ).drop("_keys")
+
+    def size(slot: Column) -> Column:
+        return F.get("_before", slot + 1) - F.get("_before", slot)
+
+    def found(text: Column, data: Column) -> Column:
+        short = F.size("_before") - 2
+        slots = F.transform(_run_places(text), lambda at: F.pmod(F.xxhash64(_runs_at(data, at)), short).cast("int"))
+        filled = F.filter(F.array_append(slots, short), lambda slot: size(slot) > 0)
+        near = F.flatten(F.transform(filled, lambda slot: F.slice("_keys", F.get("_before", slot) + 1, size(slot))))
+        held = F.array_distinct(F.filter(near, lambda key: text.contains(key["tag_key"])))
+        return F.array_sort(F.transform(held, lambda key: F.struct(key["first_seq"], key["tag_key"].alias("tag_key"))))
+
+    text = F.lower(F.col(text_col))
+    texts = F.array(F.struct(text.alias("text"), text.cast("binary").alias("data")))
+    keys = F.get(F.transform(texts, lambda t: found(t["text"], t["data"])), F.lit(0))
+    tags = F.array_join(F.transform(keys, lambda key: key["tag_key"]), ", ")
+    index, before = keyword_index(resolved)
+    indexed = df.withColumns({"_keys": index.scalar(), "_before": before.scalar()})
+    return indexed.withColumn(out_col, F.nullif(tags, F.lit(""))).drop("_keys", "_before")
 
 
 def entry_category(df: DataFrame, tags_col: str, resolved: DataFrame) -> DataFrame:

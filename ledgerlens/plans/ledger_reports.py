@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators import classify, recurring
 from ledgerlens.operators import reports as R
-from ledgerlens.operators.tagging import INCOME, categorize, new_rules_from_assignments, spend_only
+from ledgerlens.operators.tagging import (
+    INCOME, UNCATEGORIZED, categorize, new_rules_from_assignments, resolve_tag_rules, spend_only,
+)
 from ledgerlens.plans import common
 from ledgerlens.plans.sinks import (
     append_to_ledger,
@@ -21,7 +23,7 @@ from ledgerlens.plans.sinks import (
 )
 from ledgerlens.sources.ledger import LEDGER_COLUMNS
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.warehouse import Warehouse, path_exists
+from ledgerlens.sources.warehouse import Warehouse
 
 
 def _warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
@@ -209,21 +211,35 @@ def backfill_account_tags(
     return written.select("line_id", "username", "tags", "backfilled")
 
 
-RULES = "tag_rules"
+REGISTERED_TAGS = "registered_tags"
+REGISTERED_SCHEMA = "position long, tag string"
+
+
+def extended_rules(rules: DataFrame, registered: DataFrame) -> DataFrame:
+    """``rules`` followed by the registered keywords that they lack, as Uncategorized rules."""
+    known = resolve_tag_rules(rules).select("tag_key")
+    last = rules.agg(F.coalesce(F.max("rule_seq"), F.lit(0)).alias("last")).scalar()
+    more = registered.join(known, F.lower("tag") == F.col("tag_key"), "left_anti")
+    return rules.select("rule_seq", "tag", "category").union(
+        more.select((last + F.col("position")).cast("long"), "tag", F.lit(UNCATEGORIZED)))
 
 
 def extend_dictionary(wh: Warehouse, rules: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Store keywords of ``assignments`` that the warehouse's dictionary lacks.
+    """The dictionary: ``rules`` and all keywords registered from assignments.
 
-    The dictionary starts as ``rules``; new keywords are numbered after its
-    largest ``rule_seq``, so each is stored once however often and in
-    whatever order assignments arrive.  Returns the dictionary.
+    Registered keywords are stored on their own, each once, in order of
+    registration; ``rules`` is read anew at every call, so its changes take
+    effect at once, and a keyword it takes up follows it from then on.
     """
-    if not path_exists(wh.spark, wh.path(RULES)):
-        wh.append_new(rules, RULES, ("rule_seq",))
-    known = wh.read(RULES, rules.schema)
-    wh.append_new(new_rules_from_assignments(assignments, known).select(*rules.columns), RULES, ("rule_seq",))
-    return wh.read(RULES, rules.schema)
+    stored = wh.read_snapshot(REGISTERED_TAGS, REGISTERED_SCHEMA)
+    if stored is None:
+        stored = wh.spark.createDataFrame([], REGISTERED_SCHEMA)
+    known = rules.select(F.lit(0).alias("rule_seq"), "tag", "category").union(
+        stored.select("position", "tag", F.lit(UNCATEGORIZED)))
+    new = wh.stage(new_rules_from_assignments(assignments, known).select(F.col("rule_seq").alias("position"), "tag"))
+    if not new.isEmpty():
+        stored = wh.keep(stored.union(new), REGISTERED_TAGS)
+    return extended_rules(rules, stored)
 
 
 def register_new_tags(

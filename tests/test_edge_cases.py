@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -193,6 +194,17 @@ def test_keyword_tags_skip_empty_keys(spark, rules):
     assert got == ["car, car loan", None]
 
 
+def test_keyword_tags_match_a_search_for_every_key(spark):
+    pick = random.Random(3)
+    keys = sorted({"".join(pick.choices("ab é中-", k=pick.randrange(1, 7))) for _ in range(400)} | {"x" * 40}, key=lambda _: pick.random())
+    texts = [None, "", "a", "AB", "é", "x" * 41, *("".join(pick.choices("abAB é中-z", k=pick.randrange(60))) for _ in range(200))]
+    resolved = spark.createDataFrame([(k, "c", n) for n, k in enumerate(keys)], "tag_key string, category string, first_seq long")
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, d string")
+    for r in keyword_tags(rows, "d", resolved).collect():
+        assert r.tags == (", ".join(k for k in keys if k in (r.d or "").lower()) or None)
+    assert keyword_tags(rows, "d", resolved.limit(0)).where("tags is not null").count() == 0
+
+
 def test_salted_top_accounts_match_brute_force(spark):
     # One made-up user-year with many accounts and tied spends.
     rows = [("hot", 2025, f"acct{i:03d}", Decimal(i % 17)) for i in range(300)]

@@ -13,7 +13,7 @@ ALL_JOBS = [
     (m, n) for m in (budget_jobs, entry_jobs, ledger_reports, statement_jobs, tag_jobs)
     for n in dir(m)
     if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
-    and n not in ("deliver_yearly", "deliver_portfolio", "workbook_outcomes", "extend_dictionary", "backfilled_ledger", "validated_entries",
+    and n not in ("deliver_yearly", "deliver_portfolio", "workbook_outcomes", "extend_dictionary", "extended_rules", "backfilled_ledger", "validated_entries",
                   "append_entries", "export_listings", "write_listings", "append_statement_rows", "period_listings",
                   "category_model_quality")
 ]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.budgets import BUDGET_INPUT
 from ledgerlens.operators.statements import statement_import_audit
+from ledgerlens.operators.tagging import resolve_tag_rules
 from ledgerlens.plans import sinks
 from ledgerlens.plans.ledger_reports import extend_dictionary
 from ledgerlens.sources.warehouse import Warehouse
@@ -32,6 +34,25 @@ def test_late_assignments_add_each_keyword_once(spark):
     assert stored == {(1, "food", "Food"), (2, "pets", "Uncategorized"), (3, "toys", "Uncategorized")}
 
 
+def test_dictionary_follows_its_source(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    schema = "rule_seq long, tag string, category string"
+    assignments = spark.createDataFrame([assigned(1, "pets, rent", 20)], ASSIGNMENTS)
+    (wh.spark.createDataFrame([(9, "lost")], "position long, tag string")
+     .write.parquet(wh.path("registered_tags/v=0")))  # an interrupted first write: never committed
+    (Path(wh.root) / "registered_tags/v=0/_SUCCESS").unlink()
+
+    def dictionary(*rules):
+        found = extend_dictionary(wh, spark.createDataFrame(list(rules), schema), assignments)
+        return {r.tag_key: r.category for r in resolve_tag_rules(found).collect()}
+
+    assert dictionary((1, "food", "Food")) == {"food": "Food", "pets": "Uncategorized", "rent": "Uncategorized"}
+    changed = dictionary((1, "food", "Groceries"), (2, "Rent", "Home"))
+    assert changed == {"food": "Groceries", "pets": "Uncategorized", "rent": "Home"}
+    assert dictionary((2, "Rent", "Home")) == {"pets": "Uncategorized", "rent": "Home"}
+    assert spark.read.parquet(wh.latest_snapshot("registered_tags")).count() == 2  # each keyword once
+
+
 def test_audit_has_header_when_all_rows_are_accepted(spark):
     rows = spark.createDataFrame(
         [(1, "asha", "accepted", None, datetime.date(2025, 1, 2), 5, "Expense"), (2, "asha", "rejected", "no_header", None, None, None)],
