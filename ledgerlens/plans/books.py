@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import budgets as B
+from ledgerlens.operators import history
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import statements as S
 from ledgerlens.operators.double_records import pair_payments
@@ -29,13 +30,12 @@ from ledgerlens.sources.warehouse import Warehouse
 BOOKS = "books"
 
 
-def _all_sources(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
-    """Accepted rows of every source in the shape of the ledger table."""
+def arrivals(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
+    """Accepted rows of typed-in entries, statement uploads and workbooks in the shape of the ledger table."""
     entries = validate_entries(read_table(spark, data_dir, "manual_entries"), resolved)
     uploads = S.statement_outcomes(S.classify_rows(common.cells(spark, data_dir)), resolved)
     workbooks = workbook_outcomes(read_table(spark, data_dir, "stmt_workbooks"), resolved)
     sources = [
-        ("line", "ledger_file", common.ledger(spark, data_dir), ["line_id"]),
         ("entry", "manual", entries.where(F.col("status") == "accepted"), ["entry_id"]),
         ("upload", "statement", S.statement_ledger_rows(uploads), ["upload_id", "row_no"]),
         ("workbook", "statement", S.statement_ledger_rows(workbooks), ["upload_id", "row_no"]),
@@ -44,6 +44,11 @@ def _all_sources(spark: SparkSession, data_dir: str, resolved: DataFrame) -> Dat
         as_ledger_rows(rows, F.concat_ws(":", F.lit(prefix), *key), origin) for prefix, origin, rows, key in sources])
 
 
+def captured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured ledger lines in the shape of the ledger table."""
+    return as_ledger_rows(common.ledger(spark, data_dir), F.concat_ws(":", F.lit("line"), "line_id"), "ledger_file")
+
+
 def refresh_books(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the books and report spend against the saved budgets.
 
@@ -55,7 +60,7 @@ def refresh_books(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     wh = warehouse or Warehouse.for_inputs(spark, data_dir)
     assignments = read_table(spark, data_dir, "tag_assignments")
     resolved = resolve_tag_rules(extend_dictionary(wh, common.rules(spark, data_dir), assignments))
-    combined = wh.stage(_all_sources(spark, data_dir, resolved)).withColumn("month", F.month("date"))
+    combined = wh.stage(captured_lines(spark, data_dir).unionByName(arrivals(spark, data_dir, resolved))).withColumn("month", F.month("date"))
     books = wh.keep(R.backfill_account_tags(combined, assignments), BOOKS, ("year",))
 
     # Only a line with several tags can hold a category twice, so only those are counted by identity.
@@ -74,6 +79,17 @@ def refresh_books(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
         *B.BUDGET_KEY, "lines", "spent", "budget", "remaining", "status")
 
 
+def spend_at_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's spend per category when the month closed, and today after late entries and late tags."""
+    resolved = common.resolved_rules(spark, data_dir)
+    columns = ["line_id", "username", "date", "amount", "account_name", "tags"]
+    entries = validate_entries(read_table(spark, data_dir, "manual_entries"), resolved).where(F.col("status") == "accepted")
+    ledger = common.ledger(spark, data_dir).select(*columns, F.lit(None).cast("timestamp").alias("recorded_at")).union(
+        entries.withColumn("line_id", F.col("entry_id")).select(*columns, "submitted_at"))
+    ledger = ledger.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return history.spend_at_month_close(ledger, read_table(spark, data_dir, "tag_assignments"), resolved)
+
+
 def payments_recorded_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed-in transactions that an uploaded statement holds as well, each with its bank row.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import classify, recurring
+from ledgerlens.operators import classify, recurring, subtotals
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.tagging import (
     INCOME, UNCATEGORIZED, categorize, new_rules_from_assignments, resolve_tag_rules, spend_only,
@@ -116,6 +116,11 @@ def spending_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.spending_breakdown(common.tagged(spark, data_dir, "username", "date", "amount"))
 
 
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend by period, category and payment method with all subtotals, for a dashboard."""
+    return subtotals.spend_cube(common.ledger(spark, data_dir), common.resolved_rules(spark, data_dir))
+
+
 def budget_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested budget per user and category from the last six months' spend."""
     return R.budget_suggestions(spending_breakdown(spark, data_dir))

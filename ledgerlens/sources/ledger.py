@@ -25,8 +25,8 @@ LEDGER_COLUMNS = (
 )
 
 
-def type_ledger_lines(lines: DataFrame) -> DataFrame:
-    """Raw ledger lines -> typed ledger rows, one per line."""
+def type_ledger_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Raw ledger lines -> typed ledger rows, one per line; ``keep`` names further columns to keep."""
     date = parse_iso_date_prefix("date")
     return lines.select(
         F.col("line_id"),
@@ -37,14 +37,15 @@ def type_ledger_lines(lines: DataFrame) -> DataFrame:
         *[empty_to_null(c).alias(c) for c in TEXT_COLUMNS[:2]],
         parse_plain_decimal("amount").alias("amount"),
         *[empty_to_null(c).alias(c) for c in TEXT_COLUMNS[2:]],
+        *keep,
     )
 
 
-def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``ledger_lines`` and type it."""
+def typed_ledger(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """Read ``ledger_lines`` and type it, keeping the columns ``keep`` as well."""
     raw = read_table(
         spark, data_dir, "ledger_lines",
         "line_id", "username", "date", "account_name", "description", "amount",
-        "direction", "entry_category", "payment_method", "tags",
+        "direction", "entry_category", "payment_method", "tags", *keep,
     )
-    return type_ledger_lines(raw)
+    return type_ledger_lines(raw, *keep)
