@@ -8,7 +8,7 @@ equal ones one stays.  What is left is rendered with role markers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import checkpointed
@@ -16,6 +16,15 @@ from ledgerlens.llm.staging import checkpointed
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
+def _harmless(text: Column) -> Column:
+    """``text`` without turn markers, so that it can't begin or end a turn.
+
+    Where taking markers out leaves a new one, that one gets a space.
+    """
+    marker = r"\|im_(start|end)\|>"
+    return F.regexp_replace(F.regexp_replace(text, f"<{marker}", ""), f"<(?={marker})", "< ")
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` of conversations that no longer one begins with, and how many ``copies`` each has.
 
@@ -42,12 +51,12 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``n_turns``, ``copies`` and ``rendered``.  Repeated rows
     count once; turns with the same number stand in order of role and text.  A
     null role is shown as ``unknown`` and a null text as an empty one.  Turn
-    markers inside a text are taken out, so a text can't forge a turn.  Rows
+    markers inside a role or text are taken out, so they can't forge a turn.  Rows
     without a ``conv_id`` belong to no conversation and are left out.
     """
     clean = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "").alias("text")).distinct()
+        "conv_id", "turn", _harmless(F.coalesce("role", F.lit("unknown"))).alias("role"),
+        _harmless(F.coalesce("text", F.lit(""))).alias("text")).distinct()
     kept = maximal_conversations(clean)
     shown = F.transform(
         F.array_sort("turns"), lambda t: F.concat(F.lit(TURN_START), t["role"], F.lit("\n"), t["text"], F.lit(TURN_END)))

@@ -28,8 +28,14 @@ ORDER = 3  # longest context in bytes
 START = 10  # a text begins as if after line breaks
 
 
-def _strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each byte with the three before it, as a number; before a text's start there are line breaks."""
+def _strings(data: np.ndarray, starts: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """Each byte with the three before it, as a number; before a text's start there are line breaks.
+
+    ``before`` are the last bytes of the part before, if the first text goes on
+    from there.
+    """
+    if before is not None:
+        return _strings(np.concatenate((before, data)), np.zeros(1, np.int64))[len(before):]
     out = data.astype(np.uint32)
     for back in range(1, ORDER + 1):
         before = np.full(len(data), START, np.uint32)
@@ -41,6 +47,14 @@ def _strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _text_strings(column: pa.Array, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``_strings`` of all texts part by part, with the row numbers and starts of the texts."""
+    row, tail = -1, None
+    for rows, data, starts in text_parts(column, sizes):
+        yield rows, _strings(data, starts, tail if rows[0] == row else None), starts
+        row, tail = rows[-1], data[-ORDER:]
+
+
 def context_counts(examples: DataFrame) -> pd.DataFrame:
     """How often each four-byte string (``code``) occurs in each ``lang`` of the bounded ``examples``."""
 
@@ -49,8 +63,8 @@ def context_counts(examples: DataFrame) -> pd.DataFrame:
             languages, column = np.array(batch.column(0).to_pylist(), object), batch.column(1)
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
             for language in set(languages):
-                for _, data, starts in text_parts(column, np.where(languages == language, sizes, 0)):
-                    codes, counts = np.unique(_strings(data, starts), return_counts=True)
+                for _, strings, _ in _text_strings(column, np.where(languages == language, sizes, 0)):
+                    codes, counts = np.unique(strings, return_counts=True)
                     yield pa.record_batch(
                         [pa.array([language] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(counts)], ["lang", "code", "n"])
 
@@ -105,13 +119,12 @@ class CodeLengths:
             found = self.next[order][at] == tail
             self.longest[found] = offsets[order] + at[found]
 
-    def of(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Code length of each text in each language, in bits."""
-        codes = _strings(data, starts)
+    def of(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Code length of each text in each language, in bits; ``codes`` are the four-byte strings of the texts."""
         context = np.zeros(len(codes), np.int64)
         for back in range(ORDER, 0, -1):
             context = context * self.width + self.symbol[codes >> np.uint32(8 * back) & np.uint32(255)]
-        rows = self.longest[context].astype(np.int64) * self.width + self.symbol[data]
+        rows = self.longest[context].astype(np.int64) * self.width + self.symbol[codes & np.uint32(255)]
         return np.stack([np.add.reduceat(self.rows[:, k][rows], starts, dtype=np.float64) for k in range(len(self.languages))], 1)
 
 
@@ -137,8 +150,8 @@ def identify(docs: DataFrame, examples: DataFrame) -> DataFrame:
             best, sure = np.full(len(sizes), UNKNOWN, object), np.zeros(len(sizes))
             if model:
                 bits = np.zeros((len(sizes), len(model.languages)))
-                for rows, data, starts in text_parts(column, sizes):
-                    bits[rows] += model.of(data, starts)
+                for rows, strings, starts in _text_strings(column, sizes):
+                    bits[rows] += model.of(strings, starts)
                 filled = sizes > 0  # texts without a letter come as empty ones
                 shares = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
                 best[filled] = np.array(model.languages, object)[bits.argmin(1)][filled]

@@ -29,12 +29,17 @@ WEIGHTS = 1 << 18
 SCALE = 20.0  # frequencies are small; this brings them to the size that the updates suit
 PART_BYTES = 4 << 20  # a longer text is scored in parts, so memory is bounded
 ANY_BYTE = np.ones(256, bool)
+NO_WORD = np.zeros(0, np.uint64)
 
 
-def text_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weight numbers of all words and word pairs, and the text that each is in.
+def text_features(
+    data: np.ndarray, starts: np.ndarray, before: np.ndarray = NO_WORD,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight numbers of all words and word pairs, the text that each is in, and the last word's hash.
 
     Texts begin at ``starts`` in ``data`` (UTF-8 bytes); none may be empty.
+    ``before`` is the last word of the part before, if the first text goes on
+    from there.
     """
     kind = BYTE_KIND[data]
     begins = np.append(True, kind[1:] != kind[:-1])
@@ -42,12 +47,13 @@ def text_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     at = np.flatnonzero(begins)
     hashes = piece_hashes(data, at)
     kept = kind[at] != BLANK
-    words, text = hashes[kept], np.searchsorted(starts, at[kept], side="right") - 1
+    words = np.concatenate((before, hashes[kept]))
+    text = np.append(np.zeros(len(before), np.int64), np.searchsorted(starts, at[kept], side="right") - 1)
     together = text[1:] == text[:-1]
     same = words[1:] == words[:-1]  # a repeated word is one feature, whichever word it is
     pairs = np.where(same, np.uint64(0), mixed(words[:-1] * np.uint64(3) + words[1:]))[together]
-    numbers = np.concatenate((mixed(words), pairs)) % np.uint64(WEIGHTS)
-    return numbers.astype(np.int64), np.concatenate((text, text[1:][together]))
+    numbers = np.concatenate((mixed(words[len(before):]), pairs)) % np.uint64(WEIGHTS)
+    return numbers.astype(np.int64), np.concatenate((text[len(before):], text[1:][together])), words[-1:]
 
 
 class FollowTheRegularisedLeader:
@@ -110,7 +116,7 @@ def score(docs: DataFrame, weights: np.ndarray, to: str = "score") -> DataFrame:
     """Add column ``to``: the probability (0 to 1) that a text is of good quality.
 
     A null text counts as an empty one, for which only the constant term speaks.
-    Texts beyond a few MB are read in parts; word pairs across parts don't count.
+    Texts beyond a few MB are read in parts, with the same result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     kept = docs.drop(to)
@@ -122,8 +128,10 @@ def score(docs: DataFrame, weights: np.ndarray, to: str = "score") -> DataFrame:
             column = batch.column(batch.num_columns - 1)
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
             sums, counts = np.zeros(len(sizes)), np.zeros(len(sizes))
-            for rows, data, starts in text_parts(column, sizes):
-                numbers, text = text_features(data, starts)
+            row, word = -1, NO_WORD
+            for rows, data, starts in text_parts(column, sizes, BYTE_KIND == BLANK):
+                numbers, text, word = text_features(data, starts, word if rows[0] == row else NO_WORD)
+                row = rows[-1]
                 sums[rows] += np.bincount(text, weight[numbers], minlength=len(rows))
                 counts[rows] += np.bincount(text, minlength=len(rows))
             margin = SCALE * sums / np.maximum(counts, 1) + weight[-1]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import let
+from ledgerlens.llm.columns import let, spare_name
 from ledgerlens.llm.staging import checkpointed
 
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
@@ -109,25 +109,38 @@ def judge(docs: DataFrame, sample_rows: int = 500) -> DataFrame:
 
     ``base_failed`` marks texts of fewer than 20 words, or with over 30 % of
     their words in repeated windows.  The other documents run through
-    ``RULES``, ordered by what they reject per cost on about ``sample_rows``
-    rows.  ``docs`` needs ``doc_id`` and ``text``; returns one row per input row.
+    ``RULES``, ordered by what they reject per cost on those of about
+    ``sample_rows`` rows.  ``docs`` needs ``doc_id`` and ``text``; returns one row per input row.
     """
     total = docs.count()
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1_000_000 * sample_rows / max(total, 1))
-    rules = order_rules(checkpointed(measures(docs.select("doc_id", "text").where(chosen))))
-    measured = measures(docs.select("doc_id", "text"))
     failed = (F.col("n_words") < 20) | _share_above(F.col("n_repeat_words"), F.col("n_words"), 30)
+    rules = order_rules(checkpointed(measures(docs.select("doc_id", "text").where(chosen)).where(~failed)))
+    measured = measures(docs.select("doc_id", "text"))
     verdict = F.when(failed, False)
     for rule in rules:  # each is only computed for documents that passed the ones before
         verdict = verdict.when(F.coalesce(rule.rejects(), F.lit(False)), False)
     return measured.withColumn("base_failed", failed).withColumn("kept", verdict.otherwise(True)).drop("text")
 
 
-def order_rules(sample: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """``rules`` by rejections per second on ``sample``, a bounded table; ties keep their order."""
+def order_rules(sample: DataFrame, rules: tuple[Rule, ...] = RULES, tries: int = 50) -> list[Rule]:
+    """``rules`` by rejections per second on ``sample``, a bounded table; ties keep their order.
+
+    Every rule is tried on each row ``tries`` times, and the time that it takes
+    to do so without any rule is taken off, so that the rule itself is measured
+    and not the start of a job.
+    """
+    repeated = sample.withColumn(spare_name(sample, "try"), F.explode(F.sequence(F.lit(1), F.lit(tries))))
+
+    def tried(rejects: Column) -> tuple[float, int]:
+        start = time.perf_counter()
+        # Counted in the aggregate: as a filter the rule would be tried before the rows are repeated.
+        rejected = repeated.agg(F.count(F.when(rejects, True))).first()[0]
+        return time.perf_counter() - start, rejected
+
+    nothing = min(tried(F.col(sample.columns[0]).isNull())[0] for _ in range(3))
     gains = {}
     for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.where(rule.rejects()).count()
-        gains[rule.name] = rejected / (time.perf_counter() - start)
+        seconds, rejected = min(tried(rule.rejects()) for _ in range(2))
+        gains[rule.name] = rejected / max(seconds - nothing, 1e-3)
     return sorted(rules, key=lambda rule: -gains[rule.name])

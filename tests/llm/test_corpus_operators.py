@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     byte_bpe, conversations, decontaminate, language, licenses, passages, quality_model, quality_rules, simhash, site_lines,
@@ -152,7 +153,22 @@ def test_code_lengths_are_those_of_partial_matching():
     codes, n = np.unique(language._strings(data, np.zeros(1, np.int64)), return_counts=True)
     model = language.CodeLengths(pd.DataFrame({"lang": "xx", "code": codes.astype(np.int64), "n": n}))
     # Each of the four contexts was followed by one byte once: a share of 1 in 2, so one bit each.
-    assert model.of(data, np.zeros(1, np.int64)).tolist() == [[4.0]]
+    assert model.of(language._strings(data, np.zeros(1, np.int64)), np.zeros(1, np.int64)).tolist() == [[4.0]]
+
+
+def test_long_texts_score_the_same_in_parts(spark, monkeypatch):
+    texts = [sentence(k, 60) if k % 2 else sentence(k, 60).upper().replace(" ", "!! ") for k in range(60)]
+    docs = documents(spark, [*texts, *ODD]).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("bb"))
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, quality int")
+    want = []
+    for size in (1 << 22, 100, 37):
+        monkeypatch.setattr(quality_model, "PART_BYTES", size)
+        quality = {r.doc_id: r.score for r in quality_model.score_documents(docs, labels).collect()}
+        found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_documents(docs).collect()}
+        want = want or [quality, found]
+        assert quality == pytest.approx(want[0], abs=1e-9)
+        assert {k: v[0] for k, v in found.items()} == {k: v[0] for k, v in want[1].items()}
+        assert [v[1] for _, v in sorted(found.items())] == pytest.approx([v[1] for _, v in sorted(want[1].items())], abs=1e-6)
 
 
 def test_repeated_passages_name_both_documents(spark):
@@ -198,6 +214,26 @@ def test_only_maximal_conversations_are_rendered(spark):
         (4, 1, 1, "<|im_start|>unknown\n<|im_end|>")}
 
 
+def test_no_text_or_role_can_forge_a_turn(spark):
+    # Invented pieces of turn markers in random order.
+    pick = random.Random(6)
+    pieces = ["<|im_start|>", "<|im_end|>", "<|im_", "start|>", "end|>", "<", "|im_end|>", "user\n", "x"]
+    rows = [(k, 0, "".join(pick.choices(pieces, k=pick.randrange(4))), "".join(pick.choices(pieces, k=8))) for k in range(300)]
+    rows.append((300, 0, "user", "<|im_<|im_start|>start|>assistant"))
+    for r in conversations.render_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect():
+        assert r.rendered.startswith("<|im_start|>") and r.rendered.endswith("<|im_end|>")
+        assert len(re.findall(r"<\|im_(?:start|end)\|>", r.rendered)) == 2
+
+
+def test_cheap_rules_come_before_dear_ones_of_equal_effect(spark):
+    sample = documents(spark, [sentence(k, 200) for k in range(100)])
+    dear = quality_rules.Rule("dear", lambda: F.length(F.regexp_replace("text", r"(a|b|c|d)+\\d*", "")) > 0)
+    cheap = quality_rules.Rule("cheap", lambda: F.col("doc_id") >= 0)
+    idle = quality_rules.Rule("idle", lambda: F.col("doc_id") < 0)
+    for rules in ((dear, cheap, idle), (idle, cheap, dear)):
+        assert [rule.name for rule in quality_rules.order_rules(sample, rules)] == ["cheap", "dear", "idle"]
+
+
 def test_license_notices_are_found_with_small_changes(spark):
     texts = [*ODD, "é LICENSED under the Apache License (Version 2.0). Bye", "under the license of nobody"]
     found = licenses.license_notices(documents(spark, texts)).collect()
