@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept, stored as Parquet: low-quality
 documents go, boilerplate lines go, one document of each near-duplicate group
 stays, documents with benchmark passages go, and what is left is tokenized.
+
+A null text counts as an empty one, repeated rows are near-duplicates of each
+other, very long texts are read whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that many sites share; ``n_chars`` follows the text."""
+    """All documents, without lines that many sites share; ``n_chars``, if there is one, follows the text."""
     cleaned = site_lines.remove_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
