@@ -348,7 +348,7 @@ def transaction_report(
     ledger = spark.read.schema(updated.schema).parquet(snapshot).select(*LEDGER_COLUMNS)
     extend_dictionary(wh, common.rules(spark, data_dir), assignments)
 
-    period = R.select_period(ledger, year, month)
+    period = wh.stage(R.select_period(ledger, year, month))  # read by all that follows
     tagged = categorize(period, common.resolved_rules(spark, data_dir), "username", "amount")
     wh.write_snapshot(R.period_category_totals(tagged), "period_category_totals")
     write_listings(period_listings(period), _run_folder(wh, "exports/period"))
