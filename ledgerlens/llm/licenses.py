@@ -1,16 +1,17 @@
 """Licence notices and texts in documents, and how much of each is there.
 
-Runs of up to three words of every notice go into an inverted index.  They are
-so short that a notice with as many changed or missing words as the wanted
-coverage allows still has one.  All runs of a document are looked up there.
-Where enough of them agree on a place, the notice is aligned with the document
-inside a narrow band, which allows for changed, missing and added words.
+The fingerprints of a notice are hashes of runs of up to three of its words.
+Longer texts are winnowed: of every few neighbouring runs only the one with the
+smallest hash is kept.  They form an inverted index, in which all runs of a
+document are looked up.  Where enough of them agree on a place, the notice is
+aligned with the document inside a band, which allows for changed, missing and
+added words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import mixed, piece_hashes
 from ledgerlens.llm.quality_model import text_parts
+from ledgerlens.llm.workers import worker_state
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
@@ -82,6 +84,7 @@ def _gnu_notices() -> list[tuple[str, str]]:
         for version in versions:
             name = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
             out += [
+                (name, f"GNU {kind} Public License, version {version}"),
                 (name, f"This work is licensed under the GNU {kind} Public License, version {version}"),
                 (name, f"{terms} version {version} {by}"),
                 (name, f"{terms} {by}, version {version} of the License"),
@@ -90,15 +93,31 @@ def _gnu_notices() -> list[tuple[str, str]]:
     return out
 
 
+def _creative_commons() -> list[tuple[str, str]]:
+    out = []
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version in ("4.0", "3.0", "2.5", "2.0"):
+            long = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+            spelt = "-".join(long[part] for part in kind.split("-"))
+            out += [(f"CC-{kind}-{version}", text) for text in (
+                f"Licensed under CC {kind} {version}", f"Creative Commons {spelt} {version}",
+                f"creativecommons.org/licenses/{kind.lower()}/{version}")]
+    return out
+
+
+RESERVED = "proprietary"
 # Notices by which projects state their licence, and whole licence texts, with SPDX identifiers.
 # GPL, LGPL, AGPL and BSD without a number stand for notices that fit several versions.
 NOTICES = (
+    ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", _APACHE),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MIT", _MIT + _MIT_CONDITION + _WARRANTY),
     ("MIT-0", f"{_MIT}. {_WARRANTY}"),
+    ("BSD", "Released under the BSD License"),
+    ("BSD", "Use of this source code is governed by a BSD-style license"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-2-Clause", _BSD + _BSD_WARRANTY),
     ("BSD-3-Clause", f"{_BSD}3. {_BSD_NAMES}{_BSD_WARRANTY}"),
@@ -109,17 +128,36 @@ NOTICES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("Unlicense", _UNLICENSE + _WARRANTY),
     *_gnu_notices(),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}")
-      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0", "2.5", "2.0")),
+    *_creative_commons(),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work"),
-    ("proprietary", "All rights reserved"),
+    (RESERVED, "All rights reserved"),
 )
+# Tags by which source files name their licence; they must be there word for word.
+TAG = "SPDX-License-Identifier:"
+TAGS = tuple((name, f"{TAG} {name}") for name in dict.fromkeys(name for name, _ in NOTICES)
+             if name not in ("BSD", "GPL", "LGPL", "AGPL", RESERVED))
 # Short notices of related licences differ in these words only, so a match must have the same of them.
-TELLING = "affero lesser library sa nc nd 1 2 3 4 5 later"
+TELLING = """apache mit bsd mozilla affero lesser library sharealike noncommercial noderivatives noderivs sa nc nd 1 2 3 4 5
+later"""
 SHORT_NOTICE = 40  # words; longer texts also have such words elsewhere, as in numbered lists
 RUN_WORDS = 3
+WINNOWED = 4  # of so many neighbouring runs of a longer text, at least one is indexed
 BAND = 3  # words that may be added or missing before the alignment leaves the band, more in texts of over 60 words
+COPYRIGHT_LINES = 40  # words between "All rights reserved" and a licence that it introduces, at most
+FIELD = 21  # bits of a place or length in an alignment's score
+FIELD_MAX = (1 << FIELD) - 1
+
+
+def whole_texts() -> tuple[tuple[str, str], ...]:
+    """Licences that are published as documents of their own, in full."""
+    folder = resources.files(__package__) / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".txt")}
+    # The Affero licence is the general one but for its name and a section.
+    named = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    return tuple(sorted({**texts, "AGPL-3.0": named}.items()))
+
 
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -147,105 +185,157 @@ def _words(text: str) -> np.ndarray:
     return word_places(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))[0]
 
 
+def winnowed(runs: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest of every ``window`` neighbouring ``runs``, the last one at a tie."""
+    if len(runs) <= window:
+        return np.flatnonzero(runs == runs.min())[-1:] if len(runs) else np.zeros(0, np.int64)
+    views = np.lib.stride_tricks.sliding_window_view(runs, window)
+    return np.unique(np.arange(len(views)) + window - 1 - views[:, ::-1].argmin(1))
+
+
 class NoticeIndex:
-    """Word runs of ``notices`` (name, text), and their words for alignment.
+    """Fingerprints of ``notices`` (name, text), and their words for alignment.
 
     With ``lost`` words changed or missing, the others of a notice form at most
-    ``lost + 1`` pieces; runs are no longer than the longest piece must be.
+    ``lost + 1`` pieces; runs are no longer than the longest piece must be.  All
+    runs of short notices are indexed, so none of these matches is overlooked.
     """
 
     def __init__(self, notices: tuple[tuple[str, str], ...], min_coverage: float):
         self.names = [name for name, _ in notices]
         self.words = [_words(text) for _, text in notices]
         self.min_coverage = min_coverage
+        self.exact = [text.startswith(TAG) for _, text in notices]
         self.telling = frozenset(_words(TELLING).tolist())
-        self.bands, self.least = [], []  # of each notice: its band, and how many runs a match has at least
-        postings: dict[int, list[tuple[int, int, int]]] = {}
+        self.bands = [max(BAND, len(words) // 20) for words in self.words]
+        least = []  # how many fingerprints a match of each notice has at least
+        postings: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for notice, words in enumerate(self.words):
             lost = int(len(words) * (1 - min_coverage) + 1e-9)
             length = max(min(RUN_WORDS, -(-(len(words) - lost) // (lost + 1))), 1)
-            band = max(BAND, len(words) // 20)
             runs = _runs(words, length)
-            self.bands.append(band)
-            self.least.append(max(len(runs) - length * lost - (length - 1) * 2 * band, 1))
-            postings.setdefault(length, []).extend((run, notice, place) for place, run in enumerate(runs.tolist()))
-        self.postings = {length: sorted(found) for length, found in postings.items()}
-        self.runs = {length: np.array([run for run, _, _ in found], np.uint64) for length, found in self.postings.items()}
-
-    def hits(self, words: np.ndarray) -> dict[int, np.ndarray]:
-        """Where indexed runs begin in ``words``, by their length."""
-        return {length: np.flatnonzero(np.isin(_runs(words, length), known)) for length, known in self.runs.items()}
+            if len(words) <= SHORT_NOTICE:
+                places = np.arange(len(runs))
+                least.append(max(len(runs) - length * lost - (length - 1) * 2 * self.bands[notice], 1))
+            else:  # half of what is left if the lost words are spread evenly
+                places = winnowed(runs, WINNOWED)
+                least.append(max(int(len(places) * (1 - length * (1 - min_coverage)) / 2), 1))
+            postings.setdefault(length, []).append((runs[places], np.full(len(places), notice), places))
+        self.least = np.array(least)
+        self.postings = {}
+        for length, found in postings.items():
+            runs, notice, place = map(np.concatenate, zip(*found))
+            order = np.argsort(runs, kind="stable")
+            self.postings[length] = runs[order], notice[order], place[order]
+
+    def candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Texts and notices with enough fingerprints in common, and where the notice would begin by each of them.
+
+        Text ``k`` has the ``words`` from ``bounds[k]`` up to ``bounds[k + 1]``.
+        """
+        found = []
+        for length, (known, notice, place) in self.postings.items():
+            runs = _runs(words, length)
+            some = np.zeros(1 << 16, bool)
+            some[known >> np.uint64(48)] = True
+            at = np.flatnonzero(some[runs >> np.uint64(48)])
+            low, high = (np.searchsorted(known, runs[at], side) for side in ("left", "right"))
+            text = np.searchsorted(bounds, at, side="right") - 1
+            counts = np.where(at + length <= bounds[text + 1], high - low, 0)
+            entry = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            found.append((np.repeat(text, counts), notice[entry], np.repeat(at - bounds[text], counts) - place[entry]))
+        text, notice, start = map(np.concatenate, zip(*found))
+        pair = text * len(self.words) + notice
+        _, where, counts = np.unique(pair, return_inverse=True, return_counts=True)
+        kept = np.flatnonzero(counts[where] >= self.least[notice])
+        kept = kept[np.lexsort((start[kept], pair[kept]))]
+        heads = np.flatnonzero(np.diff(pair[kept], prepend=-1))
+        for head, end in zip(heads.tolist(), np.append(heads[1:], len(kept)).tolist()):
+            yield int(text[kept[head]]), int(notice[kept[head]]), start[kept[head:end]]
+
+    def matches(self, notice: int, starts: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """Matches of a candidate in a text's ``words``: notice, coverage, first word and word after the last."""
+        band, least = self.bands[notice], self.least[notice]
+        at, votes = np.unique(starts, return_counts=True)
+        near = np.searchsorted(starts, at + 2 * band, "right") - np.searchsorted(starts, at - 2 * band)
+        at, votes = at[near >= least], votes[near >= least]
+        done: list[tuple[int, int]] = []  # where the notice needn't begin any more
+        for start in at[np.argsort(-votes, kind="stable")].tolist():
+            if all(start < low or start > high for low, high in done):
+                done.append((start - band, start + band))
+                coverage, first, end = align(self.words[notice], words, start, band)
+                if coverage >= self.min_coverage and self._same_kind(notice, words[first:end]):
+                    half = len(self.words[notice]) // 2
+                    done.append((first - half, end - half))  # a copy there would overlap this one by half
+                    yield notice, coverage, first, end
 
     def scan(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
-        """Matches in a document's ``words``: notice, coverage, first word and word after the last."""
-        starts: dict[int, Counter] = {}
-        for length, places in self.hits(words).items():
-            runs, known = _runs(words, length)[places], self.runs[length]
-            bounds = (np.searchsorted(known, runs, side).tolist() for side in ("left", "right"))
-            for at, low, high in zip(places.tolist(), *bounds):
-                for _, notice, place in self.postings[length][low:high]:
-                    starts.setdefault(notice, Counter())[at - place] += 1
-        found = []
-        for notice, votes in starts.items():
-            band, least = self.bands[notice], self.least[notice]
-            if votes.total() < least:
-                continue
-            at = np.array(sorted(votes))
-            total = np.append(0, np.cumsum([votes[start] for start in at.tolist()]))
-            near = total[np.searchsorted(at, at + 2 * band, "right")] - total[np.searchsorted(at, at - 2 * band)]
-            done: set[int] = set()
-            for start in sorted(at[near >= least].tolist(), key=lambda start: (-votes[start], start)):
-                if done.isdisjoint(range(start - band, start + band + 1)):
-                    done.add(start)
-                    coverage, first, end = align(self.words[notice], words, start, band)
-                    if coverage >= self.min_coverage and self._same_kind(notice, words[first:end]):
-                        found.append((notice, coverage, first, end))
-        return found
+        """All matches in the ``words`` of one text."""
+        found = self.candidates(words, np.array([0, len(words)]))
+        return [match for _, notice, starts in found for match in self.matches(notice, starts, words)]
 
     def _same_kind(self, notice: int, matched: np.ndarray) -> bool:
         own = self.words[notice]
+        if self.exact[notice]:
+            return np.array_equal(own, matched)
         return len(own) > SHORT_NOTICE or self.telling.intersection(own.tolist()) == self.telling.intersection(matched.tolist())
 
+    def best(self, matches: list[tuple[int, float, int, int]]) -> list[tuple[int, float, int, int]]:
+        """Those of a text's ``matches`` that stay: none overlap, and reserved rights don't introduce a licence."""
+        taken: list[tuple[int, float, int, int]] = []
+        for match in sorted(matches, key=lambda m: (-m[1] * len(self.words[m[0]]), -m[1], m[0], m[2])):
+            if all(match[3] <= first or match[2] >= end for _, _, first, end in taken):
+                taken.append(match)
+        granted = [first for notice, _, first, _ in taken if self.names[notice] != RESERVED]
+        return [match for match in taken if self.names[match[0]] != RESERVED
+                or not any(0 <= first - match[3] <= COPYRIGHT_LINES for first in granted)]
+
 
 def align(notice: np.ndarray, words: np.ndarray, start: int, band: int = BAND) -> tuple[float, int, int]:
     """Align ``notice`` with ``words`` from ``start`` on, at most ``band`` words off.
 
     Returns the share of the notice's words that match in order, and where the
-    match begins and ends.
+    match begins and ends; of equally good ones, the shortest.
     """
-    best = {shift: (0, -1, -1) for shift in range(-band, band + 1)}  # matches, first, end
-    for place, word in enumerate(notice.tolist()):
-        row = {}
-        for shift in range(-band, band + 1):
-            at = start + place + shift
-            options = [best[shift]]  # word changed
-            if shift < band:
-                options.append(best[shift + 1])  # missing in the document
-            if shift > -band:
-                options.append(row[shift - 1])  # added in the document
-            if 0 <= at < len(words) and int(words[at]) == word:
-                matches, first, _ = best[shift]
-                options.append((matches + 1, at if first < 0 else first, at + 1))
-            row[shift] = max(options, key=lambda option: (option[0], option[1] - option[2]))
-        best = row
-    matches, first, end = max(best.values(), key=lambda option: (option[0], option[1] - option[2]))
-    return matches / max(len(notice), 1), first, end
+    low, width = start - band, 2 * band + 1
+    near = np.zeros(len(notice) + 2 * band, np.uint64)
+    inside = words[max(low, 0):max(low + len(near), 0)]
+    near[max(-low, 0):max(-low, 0) + len(inside)] = inside
+    # A score has the number of matches, then how short they are, then where they begin.
+    best = np.zeros(width + 1, np.int64)
+    for place, word in enumerate(notice):
+        row = np.maximum(best[:-1], best[1:])  # the word is changed, or missing in the document
+        same = np.flatnonzero(near[place:place + width] == word)
+        if len(same):
+            old, at = best[same], same + place
+            first = np.where(old > 0, old & FIELD_MAX, at)
+            row[same] = np.maximum(row[same], (old >> 2 * FIELD) + 1 << 2 * FIELD | FIELD_MAX - (at + 1 - first) << FIELD | first)
+        best[:-1] = np.maximum.accumulate(row)  # words added in the document
+    top = int(best.max())
+    if not top:
+        return 0.0, 0, 0
+    first, size = low + (top & FIELD_MAX), FIELD_MAX - (top >> FIELD & FIELD_MAX)
+    return (top >> 2 * FIELD) / max(len(notice), 1), first, first + size
 
 
 def license_notices(
-    docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, min_coverage: float = 0.8,
+    docs: DataFrame, notices: tuple[tuple[str, str], ...] | None = None, min_coverage: float = 0.8,
 ) -> DataFrame:
     """Licence notices in ``text`` of which at least ``min_coverage`` of the words are there.
 
+    Without ``notices`` (name, text), these are ``NOTICES``, ``TAGS`` and ``whole_texts()``.
     Returns one row per match: ``doc_id``, ``license``, ``coverage`` (0 to 1),
     and ``start`` and ``end`` in bytes of the UTF-8 text.  Of overlapping
     matches the one with more matched words stays, at a tie the one that covers
-    more of its notice, then the one listed first.  Null and empty texts have
-    none.
+    more of its notice, then the one listed first.  "All rights reserved" right
+    before a licence is part of its copyright lines and isn't reported.  Null and
+    empty texts have none; a very long text is aligned as a whole.
     """
+    known = (*NOTICES, *TAGS, *whole_texts()) if notices is None else notices
+    key = f"licence notices {hash((known, min_coverage))}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices, min_coverage)
+        index = worker_state(key, lambda: NoticeIndex(known, min_coverage))
         for batch in batches:
             column, out = batch.column(1), []
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -260,15 +350,14 @@ def license_notices(
                     words, first, end = map(np.concatenate, zip(*parts))
                     parts, done = [], 0
                 bounds = np.append(np.searchsorted(first, starts), len(words))
-                hits = np.concatenate(list(index.hits(words).values()))
-                for text in np.unique(np.searchsorted(bounds, hits, side="right") - 1).tolist():
-                    low, high = bounds[text], bounds[text + 1]
-                    taken: list[tuple[int, int]] = []
-                    for notice, coverage, a, b in sorted(index.scan(words[low:high]), key=lambda m: (-m[1] * len(index.words[m[0]]), -m[1], m[0], m[2])):
-                        if all(b <= x or a >= y for x, y in taken):
-                            taken.append((a, b))
-                            out.append((int(rows[text]), index.names[notice], coverage,
-                                        int(first[low + a] - starts[text]), int(end[low + b - 1] - starts[text])))
+                found: dict[int, list[tuple[int, float, int, int]]] = {}
+                for text, notice, places in index.candidates(words, bounds):
+                    found.setdefault(text, []).extend(index.matches(notice, places, words[bounds[text]:bounds[text + 1]]))
+                for text, matches in found.items():
+                    low = bounds[text]
+                    for notice, coverage, a, b in index.best(matches):
+                        out.append((int(rows[text]), index.names[notice], coverage,
+                                    int(first[low + a] - starts[text]), int(end[low + b - 1] - starts[text])))
             row, name, coverage, start, stop = zip(*out) if out else ([],) * 5
             yield pa.record_batch([
                 batch.column(0).take(pa.array(row, pa.int64())), pa.array(name, pa.string()), pa.array(coverage, pa.float64()),

@@ -256,6 +256,50 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (_, name) in enumerate(cases) if name]
 
 
+def test_usual_wordings_name_their_license(spark):
+    known = dict(licenses.whole_texts())
+    bsd = next(text for name, text in licenses.NOTICES if name == "BSD-2-Clause")
+    cases = [
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", "CC-BY-NC-SA-3.0"),
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("# SPDX-License-Identifier: EPL-2.0", None),
+        ("Eclipse Public License, Version 2.0", None),
+        (known["GPL-3.0"][:300], "GPL-3.0"),
+        (known["Apache-2.0"][:200], "Apache-2.0"),
+        (f"Copyright (c) 1998, A. Nobody. All rights reserved. {bsd}", "BSD-2-Clause"),
+        (f"{sentence(90, 30)} All rights reserved.", "proprietary"),
+        *((f"{sentence(91, 50)}\n{text}\n{sentence(92, 50)}", name) for name, text in known.items()),
+    ]
+    found = licenses.license_notices(documents(spark, [text for text, _ in cases])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (_, name) in enumerate(cases) if name]
+
+
+def test_edited_copies_of_long_licenses_are_found():
+    pick = random.Random(8)
+    notices = [(name, text) for name, text in (*licenses.NOTICES, *licenses.whole_texts()) if len(text.split()) > 40]
+    index = licenses.NoticeIndex(tuple(notices), 0.8)
+    found = []
+    for notice, words in enumerate(index.words):
+        for _ in range(10 if len(words) < 1000 else 1):
+            edited = words.copy()
+            edited[pick.sample(range(len(words)), int(len(words) * 0.19))] = licenses._words("other")
+            found.append(notice in {match[0] for match in index.scan(edited)})
+    assert sum(found) >= 0.9 * len(found)
+
+
+def test_alignment_matches_the_longest_common_subsequence():
+    pick = random.Random(9)
+    for _ in range(200):
+        one, other = (np.array([pick.randrange(1, 5) for _ in range(pick.randrange(1, 12))], np.uint64) for _ in range(2))
+        longest = np.zeros((len(one) + 1, len(other) + 1), int)
+        for i, j in np.ndindex(len(one), len(other)):
+            longest[i + 1, j + 1] = longest[i, j] + 1 if one[i] == other[j] else max(longest[i, j + 1], longest[i + 1, j])
+        coverage, first, end = licenses.align(one, other, 0, 12)
+        assert coverage == pytest.approx(longest[-1, -1] / len(one)) and 0 <= first <= end <= len(other)
+
+
 def test_every_change_that_the_coverage_allows_is_found():
     index = licenses.NoticeIndex(licenses.NOTICES, 0.8)
     assert index.scan(licenses._words("Released under MIT License")) == [(next(
