@@ -75,57 +75,45 @@ def context_counts(examples: DataFrame) -> pd.DataFrame:
 class CodeLengths:
     """Bits that the last byte of a four-byte string costs in each language.
 
-    Contexts seen in training are numbered level by level; each has a row of
-    costs for every byte value seen in training, and one for all others.
+    Only strings and contexts that occur in a language are stored, sorted, so
+    the size grows with what was learned, not with languages times contexts.
     """
 
     def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["lang"].unique())
-        language = np.searchsorted(self.languages, counts["lang"])
-        codes, n = counts["code"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-        seen = np.unique(codes & 255)
-        self.symbol = np.full(256, len(seen), np.int64)
-        self.symbol[seen] = np.arange(len(seen))
-        self.width, total = len(seen) + 1, len(self.languages)
-        place = [self.symbol[codes >> 8 * back & 255] for back in range(ORDER + 1)]
-        shorter = np.full((1, self.width, total), 8.0)  # without any context all 256 bytes cost the same
-        self.next: list[np.ndarray] = []
-        self.costs: list[np.ndarray] = []
+        self.levels = {language: self._levels(rows["code"].to_numpy(np.uint32), rows["n"].to_numpy(np.float64))
+                       for language, rows in sorted(counts.groupby("lang"))}
+        self.languages = list(self.levels)
+
+    @staticmethod
+    def _levels(codes: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For contexts of 0, 1, ... bytes: strings with their costs, and contexts with the cost of an escape."""
+        levels = []
         for order in range(ORDER + 1):
-            # Number the contexts of this length: the one before, with the older byte added, gives the key.
-            key = np.zeros(len(codes), np.int64)
-            for back in range(order, 0, -1):
-                key = key * self.width + place[back]
-            contexts, context = np.unique(key, return_inverse=True)
-            table = np.zeros((len(contexts), self.width, total))
-            np.add.at(table, (context, place[0], language), n)
-            sums, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-            drop = self.width ** max(order - 1, 0)
-            base = shorter[np.searchsorted(self.contexts, contexts % drop)] if order else shorter
-            with np.errstate(divide="ignore", invalid="ignore"):
-                escape = np.where(sums > 0, np.log2((sums + kinds) / kinds), 0.0)
-                shorter = np.where(table > 0, np.log2((sums + kinds) / table), base + escape)
-            self.contexts = contexts
-            self.next.append(contexts)
-            self.costs.append(shorter.astype(np.float32))
-        # For each string of three known bytes, the row of its longest known context.
-        self.rows = np.concatenate([cost.reshape(-1, total) for cost in self.costs])
-        offsets = np.cumsum([0, *(len(cost) for cost in self.costs)])
-        self.longest = np.zeros(self.width ** ORDER, np.int32)
-        every = np.arange(self.width ** ORDER)
-        for order in range(1, ORDER + 1):
-            tail = every % self.width ** order
-            at = np.minimum(np.searchsorted(self.next[order], tail), len(self.next[order]) - 1)
-            found = self.next[order][at] == tail
-            self.longest[found] = offsets[order] + at[found]
+            strings, string = np.unique(codes & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            contexts, context = np.unique(strings >> np.uint32(8), return_inverse=True)
+            seen, kinds = np.bincount(string, n), np.bincount(context)
+            room = np.bincount(context, seen) + kinds
+            levels.append((strings, np.log2(room[context] / seen).astype(np.float32), contexts, np.log2(room / kinds).astype(np.float32)))
+        return levels
 
     def of(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Code length of each text in each language, in bits; ``codes`` are the four-byte strings of the texts."""
-        context = np.zeros(len(codes), np.int64)
-        for back in range(ORDER, 0, -1):
-            context = context * self.width + self.symbol[codes >> np.uint32(8 * back) & np.uint32(255)]
-        rows = self.longest[context].astype(np.int64) * self.width + self.symbol[codes & np.uint32(255)]
-        return np.stack([np.add.reduceat(self.rows[:, k][rows], starts, dtype=np.float64) for k in range(len(self.languages))], 1)
+        distinct, at = np.unique(codes, return_inverse=True)
+        out = np.zeros((len(starts), len(self.languages)))
+        for number, levels in enumerate(self.levels.values()):
+            bits = np.full(len(distinct), 8, np.float32)  # without any context all 256 bytes cost the same
+            for order, (strings, costs, contexts, escapes) in enumerate(levels):
+                string = distinct & np.uint32(256 ** (order + 1) - 1)
+                bits = _found(contexts, escapes, string >> np.uint32(8), np.float32(0)) + bits
+                bits = _found(strings, costs, string, bits)
+            out[:, number] = np.add.reduceat(bits[at], starts, dtype=np.float64)
+        return out
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The value of each ``wanted`` among the sorted ``keys``, or ``other``."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], other)
 
 
 def identify(docs: DataFrame, examples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -156,6 +157,34 @@ def test_code_lengths_are_those_of_partial_matching():
     assert model.of(language._strings(data, np.zeros(1, np.int64)), np.zeros(1, np.int64)).tolist() == [[4.0]]
 
 
+def test_code_lengths_match_counting_by_hand():
+    pick = random.Random(3)
+    texts = {lang: bytes(pick.choice(letters) for _ in range(300)) for lang, letters in (("aa", b"abc"), ("bb", b"bcd\xc3"))}
+    counts, follows = [], {}
+    for lang, text in texts.items():
+        codes, n = np.unique(language._strings(np.frombuffer(text, np.uint8), np.zeros(1, np.int64)), return_counts=True)
+        counts.append(pd.DataFrame({"lang": lang, "code": codes.astype(np.int64), "n": n}))
+        padded = b"\n\n\n" + text
+        for at in range(3, len(padded)):
+            for order in range(4):
+                seen = follows.setdefault((lang, padded[at - order:at]), {})
+                seen[padded[at]] = seen.get(padded[at], 0) + 1
+
+    def bits(lang, context, byte):
+        seen = follows.get((lang, context), {})
+        room = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return math.log2(room / seen[byte])
+        return (math.log2(room / len(seen)) if seen else 0) + (bits(lang, context[1:], byte) if context else 8)
+
+    wanted = b"abcdxbcda\xc3bb"
+    padded = b"\n\n\n" + wanted
+    want = [sum(bits(lang, padded[at - 3:at], padded[at]) for at in range(3, len(padded))) for lang in texts]
+    found = language.CodeLengths(pd.concat(counts)).of(
+        language._strings(np.frombuffer(wanted, np.uint8), np.zeros(1, np.int64)), np.zeros(1, np.int64))
+    assert found[0].tolist() == pytest.approx(want, rel=1e-5)
+
+
 def test_long_texts_score_the_same_in_parts(spark, monkeypatch):
     texts = [sentence(k, 60) if k % 2 else sentence(k, 60).upper().replace(" ", "!! ") for k in range(60)]
     docs = documents(spark, [*texts, *ODD]).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("bb"))
