@@ -27,19 +27,24 @@ def pair_payments(entries: DataFrame, bank_rows: DataFrame, max_days: int = 3) -
     On the same day any entry can pair with any bank row, so the first goes with
     the first, the second with the second and so on, which a window does at any
     size.  Only what is left over and has something to pair with nearby is
-    matched in order, per run of days without a gap of over ``max_days``.
+    matched in order, per run of days that possible pairs hold together.
     """
     typed = entries.select(*PAYMENT, "date", "entry_id", F.lit(None).cast("struct<upload_id:bigint,row_no:bigint>").alias("bank"))
     booked = bank_rows.select(*PAYMENT, "date", F.lit(None).cast("long").alias("entry_id"), F.struct("upload_id", "row_no").alias("bank"))
     day = Window.partitionBy(*PAYMENT, "date", F.col("bank").isNull()).orderBy("entry_id", "bank")
     met = typed.union(booked).repartition(*PAYMENT, "date").withColumn("place", F.row_number().over(day)).groupBy(
         *PAYMENT, "date", "place").agg(F.max("entry_id").alias("entry_id"), F.max("bank").alias("bank"))
-    days = Window.partitionBy(*PAYMENT).orderBy("date")
-    gap = F.datediff("date", F.lag("date").over(days)) > max_days
-    run = Window.partitionBy(*PAYMENT, "run")
     whole = F.col("entry_id").isNotNull() & F.col("bank").isNotNull()
+    by_day = Window.partitionBy(*PAYMENT).orderBy("day")
+    before, after = by_day.rangeBetween(Window.unboundedPreceding, -1), by_day.rangeBetween(0, Window.unboundedFollowing)
+    typed_day, bank_day = (F.when(F.col(name).isNotNull(), F.col("day")) for name in ("entry_id", "bank"))
+    # A run goes on where an entry and a bank row on either side of a day's beginning could be a pair.
+    held = F.least(F.min(bank_day).over(after) - F.max(typed_day).over(before),
+                   F.min(typed_day).over(after) - F.max(bank_day).over(before)) <= max_days
+    run = Window.partitionBy(*PAYMENT, "run")
     left = (
-        met.where(~whole).withColumn("gap", F.when(gap, 1).otherwise(0)).withColumn("run", F.sum("gap").over(days))
+        met.where(~whole).withColumn("day", F.unix_date("date")).withColumn("held", F.coalesce(held, F.lit(False)))
+        .withColumn("run", F.max(F.when(~F.col("held"), F.col("day"))).over(by_day))
         .withColumn("both", (F.count("entry_id").over(run) > 0) & (F.count("bank").over(run) > 0)).where("both")
         .select(*PAYMENT, "run", "date", "entry_id", "bank.upload_id", "bank.row_no")
     )
