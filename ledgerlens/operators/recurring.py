@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,26 +20,32 @@ def recurring_payments(lines: DataFrame, min_months: int = 3, tolerance_percent:
     within ``tolerance_percent`` of the amount.  Ties go to the later series,
     then to the smaller amount.
 
-    Each distinct amount is set against the account's months, not against its
-    other amounts: within a month sorted by amount, the nearest paid amounts
-    below and above decide whether the month belongs to the series.
+    Each distinct amount is set against the months in which about as much was
+    paid, not against the other amounts: within a month sorted by amount, the
+    nearest paid amounts below and above decide whether the month belongs to the
+    series.  "About as much" means steps of a logarithmic scale, as wide as the
+    tolerance; similar amounts are at most one step apart.
     """
     paid = lines.select(
         "username", F.lower(strip_whitespace("account_name")).alias("account"), "amount",
         (F.year("date") * 12 + F.month("date") - 1).alias("month"),
     ).where(F.col("account") != "").distinct()
-    months = paid.groupBy(*ACCOUNT).agg(F.collect_set("month").alias("months")).where(F.size("months") >= min_months)
-    candidates = paid.select(*ACCOUNT, "amount").distinct().join(months, ACCOUNT).select(
-        *ACCOUNT, "amount", F.explode("months").alias("month"))
+    width = -math.log(max(1 - tolerance_percent / 100, 1e-18)) * 1.001
+    step = F.floor(F.log(F.col("amount").cast("double")) / width)
+    near = F.explode(F.array(step - 1, step, step + 1))
+    months = paid.select(*ACCOUNT, "month", near.alias("step")).groupBy(*ACCOUNT, "step").agg(
+        F.collect_set("month").alias("months")).where(F.size("months") >= min_months)
+    candidates = paid.select(*ACCOUNT, "amount", step.alias("step")).distinct().join(months, [*ACCOUNT, "step"]).select(
+        *ACCOUNT, "amount", F.explode("months").alias("month"), F.lit(True).alias("candidate"))
     grid = candidates.join(
-        paid.withColumn("paid", F.col("amount")), [*ACCOUNT, "amount", "month"], "left")
+        paid.withColumn("paid", F.col("amount")), [*ACCOUNT, "amount", "month"], "full")
 
     by_month = Window.partitionBy(*ACCOUNT, "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     below = F.max("paid").over(by_month.orderBy("amount"))
     above = F.min("paid").over(by_month.orderBy(F.col("amount").desc()))
     allowed = F.col("amount") * tolerance_percent
     similar = ((F.col("amount") - below) * 100 <= allowed) | ((above - F.col("amount")) * 100 <= allowed)
-    held = grid.withColumn("similar", similar).where("similar")
+    held = grid.withColumn("similar", similar).where("candidate AND similar")
 
     in_order = Window.partitionBy(*ACCOUNT, "amount").orderBy("month")
     series = held.withColumn("start", F.col("month") - F.row_number().over(in_order)).groupBy(

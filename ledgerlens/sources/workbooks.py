@@ -1,9 +1,10 @@
 """Decoding uploaded .xlsx workbooks into positional cell rows.
 
 Spark has no spreadsheet source, so workbooks, read as binary files or held in
-a table's column, are decoded on the executors with ``mapInPandas``: each task opens its files one
-at a time (a workbook is a zip of XML parts) and streams the first sheet's
-rows out.  Only the first seven columns (A-G) are kept.  A file that cannot
+a table's column, are decoded on the executors with ``mapInArrow``: each task
+opens its files one at a time (a workbook is a zip of XML parts) and packs the
+first sheet's rows as it reads them.  They are passed on once the whole sheet
+was readable.  Only the first seven columns (A-G) are kept.  A file that cannot
 be decoded yields one row with ``error`` set instead of failing the job.
 
 Upload folders are laid out as ``<root>/<username>/<upload_id>/<file name>``
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,17 +146,40 @@ UNREADABLE = (
 )
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    empty = [None] * CELL_COUNT
+BATCH_ROWS = 10_000
+ARROW_TYPES = [{T.LongType(): pa.int64(), T.BooleanType(): pa.bool_()}.get(field.dataType, pa.string()) for field in DECODED_SCHEMA]
+
+
+def _decode_file(file: list, content: bytes) -> list[pa.RecordBatch]:
+    """The rows of one file, packed as they are read; a damaged file gives its error only."""
+    batches, rows = [], []
+    no_rows = [*file, None, *[None] * CELL_COUNT, None, None]
+
+    def pack() -> None:
+        columns = zip(*rows)
+        batches.append(pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, ARROW_TYPES)], DECODED_SCHEMA.names))
+        rows.clear()
+
+    try:
+        for row_no, cells, from_1904 in decode_workbook(content):
+            rows.append([*file, row_no, *cells, from_1904, None])
+            if len(rows) == BATCH_ROWS:
+                pack()
+        if not batches and not rows:
+            rows.append(no_rows)
+        if rows:
+            pack()
+    except UNREADABLE as exc:
+        batches, rows = [], [[*no_rows[:-1], f"{type(exc).__name__}: {exc}"]]
+        pack()
+    return batches
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        for upload_id, username, file_name, content in files.itertuples(index=False):
-            file = [upload_id, username, file_name]
-            try:
-                rows = [[*file, row_no, *cells, from_1904, None]
-                        for row_no, cells, from_1904 in decode_workbook(bytes(content or b""))]
-            except UNREADABLE as exc:
-                rows = [[*file, None, *empty, None, f"{type(exc).__name__}: {exc}"]]
-            yield pd.DataFrame(rows or [[*file, None, *empty, None, None]], columns=DECODED_SCHEMA.names)
+        for row in range(files.num_rows):
+            *file, content = (column[row].as_py() for column in files.columns)
+            yield from _decode_file(file, content or b"")
 
 
 def decode_contents(files: DataFrame) -> DataFrame:
@@ -166,7 +190,7 @@ def decode_contents(files: DataFrame) -> DataFrame:
     (null content too) such a row with ``error`` set.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.select("upload_id", "username", "file_name", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return files.select("upload_id", "username", "file_name", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def whole_days(cells: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 from decimal import Decimal
 
 from ledgerlens.operators.recurring import recurring_payments
@@ -30,3 +31,20 @@ def test_ties_go_to_the_later_series_then_the_smaller_amount(spark):
     late = [(2025, m, a) for m in (5, 6, 7) for a in ("101", "100")]
     assert series(spark, *early, *late) == [("gym", 3, "2025-05-01", "2025-07-01", "100.00")]
     assert series(spark, *early, account="  ") == []
+
+
+def test_series_match_comparing_all_amounts(spark):
+    pick = random.Random(4)
+    paid = {(f"shop{k}", month, round(10 * 1.02 ** pick.randrange(60))) for k in range(12) for month in range(1, 13) for _ in range(pick.randrange(9))}
+    rows = [("asha", account, datetime.date(2025, month, 3), Decimal(amount)) for account, month, amount in paid]
+    found = recurring_payments(spark.createDataFrame(rows, "username string, account_name string, date date, amount decimal(18,2)")).collect()
+    want = {}
+    for account, _, amount in paid:
+        months = {m for a, m, other in paid if a == account and abs(other - amount) * 10 <= amount}
+        for first in months:
+            last = first
+            while last + 1 in months:
+                last += 1
+            if last - first >= 2:
+                want[account] = max(want.get(account, (0,)), (last - first + 1, last, -amount))
+    assert {r.account: (r.months, r.last_month.month, -int(r.amount)) for r in found} == want and len(want) > 5

@@ -80,13 +80,14 @@ def test_damaged_workbook_becomes_an_error_row():
     import io
     import zipfile
 
-    import pandas as pd
+    import pyarrow as pa
 
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as file:
         file.writestr("xl/workbook.xml", "<workbook>" + "x" * 500)
     damaged = bytearray(buffer.getvalue())
     damaged[45:60] = b"\xff" * 15  # corrupted on purpose
-    rows = pd.concat(_decode_batches(iter([pd.DataFrame(
-        {"upload_id": [1, 2], "username": "asha", "file_name": "f.xlsx", "content": [bytes(damaged), b""]})])))
-    assert len(rows) == 2 and rows["error"].notna().all()
+    files = pa.RecordBatch.from_pydict(
+        {"upload_id": [1, 2, 3], "username": ["asha"] * 3, "file_name": ["f.xlsx"] * 3, "content": [bytes(damaged), b"", None]})
+    rows = pa.Table.from_batches(_decode_batches(iter([files])))
+    assert rows["upload_id"].to_pylist() == [1, 2, 3] and rows["error"].null_count == 0
