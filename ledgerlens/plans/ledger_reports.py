@@ -40,7 +40,7 @@ def load_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     run writes only the missing lines.  Returns the typed lines.
     """
     wh = _warehouse(spark, data_dir, warehouse)
-    typed = common.ledger(spark, data_dir)
+    typed = wh.stage(common.ledger(spark, data_dir))
     append_to_ledger(wh, as_ledger_rows(typed, F.concat(F.lit("line:"), F.col("line_id")), "ledger_file"))
     return typed.select(*LEDGER_COLUMNS)
 
