@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
-from ledgerlens.operators.double_records import pair_payments
+import pyarrow as pa
+
+from ledgerlens.operators.double_records import _match_runs, pair_payments
 
 def in_order(entries: list[tuple], booked: list[tuple]) -> set[tuple]:
     """Take every pair whose entry and bank row are both still free."""
@@ -36,3 +39,14 @@ def test_pairs_are_those_of_going_through_all_in_order(spark):
     dates = {e[0]: e[4] for e in entries}, {b[:2]: b[5] for b in booked}
     assert all((r.date, r.bank_date) == (dates[0][r.entry_id], dates[1][r.upload_id, r.row_no]) for r in found)
     assert pair_payments(as_decimal(typed).limit(0), as_decimal(bank)).count() == 0
+
+
+def test_one_task_matches_many_runs_also_across_its_batches():
+    columns = ["username", "amount", "direction", "run", "day", "entry_id", "upload_id", "row_no"]
+    rows = [row for run in range(100) for row in (
+        ("asha", Decimal(run), "Expense", 10 * run, 10 * run, run, None, None),
+        ("asha", Decimal(run), "Expense", 10 * run, 10 * run + 2, None, 7, run))]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(columns, row)) for row in part]) for part in (rows[:33], rows[33:])]
+    found = [pair for batch in _match_runs(3)(iter(batches)) for pair in batch.to_pylist()]
+    assert [(p["entry_id"], p["upload_id"], p["row_no"], p["amount"], p["typed_day"], p["bank_day"]) for p in found] == [
+        (run, 7, run, run, 10 * run, 10 * run + 2) for run in range(100)]
