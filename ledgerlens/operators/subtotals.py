@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.budgets import total
+from ledgerlens.operators.dealing import deal
 from ledgerlens.operators.tagging import categorize, spend_only
 
 PERIODS = (["year", "month"], ["year"], [])
@@ -18,6 +19,8 @@ def spend_cube(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
     line, in a category as in all of them.  So pieces of such lines are brought
     together first, one of them standing for the line; all others are summed
     as they are.  Every subtotal is then made in one pass over the monthly sums.
+    Those of a user's year lie together for it, so each task adds up most subtotals
+    before they are shuffled, and are dealt over all tasks, so none holds many.
     """
     keep = ("username", "year", "month", "amount", "payment_method", "several")
     pieces = spend_only(categorize(ledger.withColumn("several", F.coalesce(F.col("tags").contains(","), F.lit(False))), resolved, *keep))
@@ -34,7 +37,7 @@ def spend_cube(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
         ["username", *period, *category, *method]
         for period in PERIODS for category in (["category"], []) for method in (["payment_method"], [])
     ]
-    cube = monthly.groupingSets(sets, *cell).agg(
+    cube = deal(monthly, "username", "year").groupingSets(sets, *cell).agg(
         total().alias("spend"), F.sum("in_category").alias("in_category"), F.sum("in_all").alias("in_all"),
         *[(F.grouping(name) == 1).alias(f"all_{name}") for name in cell[1:]])
     period = F.when(F.col("all_year"), "all").when(F.col("all_month"), "year").otherwise("month")
