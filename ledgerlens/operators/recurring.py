@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import strip_whitespace
+from ledgerlens.operators.dealing import deal
 
 ACCOUNT = ["username", "account"]
 
@@ -33,19 +34,19 @@ def recurring_payments(lines: DataFrame, min_months: int = 3, tolerance_percent:
     width = -math.log(max(1 - tolerance_percent / 100, 1e-18)) * 1.001
     step = F.floor(F.log(F.col("amount").cast("double")) / width)
     near = F.explode(F.array(step - 1, step, step + 1))
-    months = paid.select(*ACCOUNT, "month", near.alias("step")).groupBy(*ACCOUNT, "step").agg(
+    months = deal(paid.select(*ACCOUNT, "month", near.alias("step")), *ACCOUNT, "step").groupBy(*ACCOUNT, "step").agg(
         F.collect_set("month").alias("months")).where(F.size("months") >= min_months)
     candidates = paid.select(*ACCOUNT, "amount", step.alias("step")).distinct().join(months, [*ACCOUNT, "step"]).select(
-        *ACCOUNT, "amount", F.explode("months").alias("month"), F.lit(True).alias("candidate"))
-    grid = candidates.join(
-        paid.withColumn("paid", F.col("amount")), [*ACCOUNT, "amount", "month"], "full")
+        *ACCOUNT, "amount", F.explode("months").alias("month"), F.lit(None).cast("decimal(18,2)").alias("paid"))
+    grid = deal(candidates.unionByName(paid.withColumn("paid", F.col("amount"))), *ACCOUNT, "month")
 
-    by_month = Window.partitionBy(*ACCOUNT, "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows of the same amount count as below and above each other.
+    by_month = Window.partitionBy(*ACCOUNT, "month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     below = F.max("paid").over(by_month.orderBy("amount"))
     above = F.min("paid").over(by_month.orderBy(F.col("amount").desc()))
     allowed = F.col("amount") * tolerance_percent
     similar = ((F.col("amount") - below) * 100 <= allowed) | ((above - F.col("amount")) * 100 <= allowed)
-    held = grid.withColumn("similar", similar).where("candidate AND similar")
+    held = deal(grid.withColumn("similar", similar).where("paid IS NULL AND similar"), *ACCOUNT, "amount")
 
     in_order = Window.partitionBy(*ACCOUNT, "amount").orderBy("month")
     series = held.withColumn("start", F.col("month") - F.row_number().over(in_order)).groupBy(

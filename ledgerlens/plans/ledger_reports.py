@@ -392,11 +392,13 @@ def suggest_rule_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.suggest_rule_categories(common.tagged(spark, data_dir, "username", "account_name"))
 
 
-def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_payments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Accounts that a user pays every month with a similar amount."""
+    wh = _warehouse(spark, data_dir, warehouse)
     tagged = common.tagged(spark, data_dir, "username", "date", "amount", "account_name")
     payable = R.dated(tagged).where((F.col("amount") > 0) & F.col("account_name").isNotNull())
     # A line with any income tag is no payment, so its pieces are looked at together.
     lines = payable.groupBy("line_id", "username", "date", "amount", "account_name").agg(
         F.bool_or(F.col("category") == F.lit(INCOME)).alias("income"))
-    return recurring.recurring_payments(lines.where(~F.col("income")))
+    payments = lines.where(~F.col("income")).select("username", "account_name", "date", "amount")
+    return recurring.recurring_payments(wh.stage(payments))

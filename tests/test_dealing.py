@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.recurring import recurring_payments
 from ledgerlens.operators.subtotals import spend_cube
 from ledgerlens.operators.tagging import resolve_tag_rules
 
@@ -28,3 +30,10 @@ def test_subtotals_are_made_of_dealt_monthly_sums(spark, capsys):
     cube = spend_cube(ledger, rules)
     assert dealt_by(cube, capsys) == ["username, year"]
     assert {(r.spend, r.lines) for r in cube.collect()} == {(Decimal(8), 8)} and cube.count() == 5 * 12
+
+
+def test_similar_payments_are_compared_in_dealt_months(spark, capsys):
+    rows = [("asha", "Gym", datetime.date(2025, month, 5), Decimal(100)) for month in (1, 2, 3)]
+    found = recurring_payments(spark.createDataFrame(rows, "username string, account_name string, date date, amount decimal(18,2)"))
+    assert {"username, account, month", "username, account, amount"} <= set(dealt_by(found, capsys))
+    assert [r.months for r in found.collect()] == [3]
